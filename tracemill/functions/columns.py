@@ -90,9 +90,12 @@ def is_counter(name: str | Column) -> Column:
 
 
 def strip_suffix(name: str | Column, suffix: str) -> Column:
-    """Remove exactly one trailing ``suffix`` (case-sensitive)."""
-    c = col(name)
-    return F.when(c.endswith(suffix), F.substring(c, F.lit(1), F.length(c) - len(suffix))).otherwise(c)
+    """Remove exactly one trailing ``suffix`` (case-sensitive).
+
+    A single anchored regular expression references the input once, so large
+    input expressions are not repeated in the generated code.
+    """
+    return F.regexp_replace(col(name), r"\Q" + suffix + r"\E\z", "")
 
 
 def strip_namespace(name: str | Column, namespace: str = "ob") -> Column:
