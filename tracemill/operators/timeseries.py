@@ -38,7 +38,7 @@ def _k_at_or_after(ms: Column, base_s: Column, step_s: Column) -> Column:
     return F.ceil((ms - base_s * 1000) / (step_s * 1000)).cast("long")
 
 
-def _steps_covering(samples: DataFrame, grid: DataFrame, window_s: int) -> DataFrame:
+def steps_covering(samples: DataFrame, grid: DataFrame, window_s: int) -> DataFrame:
     """Pair each sample with every grid step ``t`` such that ``t - window < ts <= t``."""
     j = samples.join(grid, "run_id")
     lo = F.greatest(_k_at_or_after(F.col("ts_ms"), F.col("base_s"), F.col("step_s")), F.lit(0))
@@ -58,7 +58,7 @@ def counter_rate(samples: DataFrame, grid: DataFrame, window_s: int = 60) -> Dat
     edges (by at most half the mean sample gap where the data stops short, and
     never below a zero counter value) and divided by the window length.
     """
-    pairs = _steps_covering(samples, grid, window_s)
+    pairs = steps_covering(samples, grid, window_s)
     g = pairs.groupBy(*SERIES, "k", "base_s", "step_s").agg(
         F.array_sort(F.collect_list(F.struct("ts_ms", "value"))).alias("pts")
     )
