@@ -134,3 +134,53 @@ def test_repeated_traces_rank(exports):
     _, traces = exports
     rows = tr.repeated_traces(traces).collect()
     assert [(r.trace_id, r.rank, r.windows) for r in rows] == [("t1", 1, [W1, W2])]
+
+
+def _brute_calls(span_rows, trace_rows, excluded):
+    first = {}
+    for r in sorted(span_rows, key=lambda r: (r.window, r.trace_pos, r.span_pos)):
+        if r.trace_id is None or r.span_id is None:
+            continue
+        first.setdefault((r.run_id, r.day, r.searched_service, r.trace_id, r.span_id), r)
+    procs = {}
+    for t in sorted(trace_rows, key=lambda t: (t.window, t.trace_pos)):
+        if t.trace_id is None:
+            continue
+        m = procs.setdefault((t.run_id, t.day, t.searched_service, t.trace_id), {})
+        for p in t.processes or []:
+            m[p.process_id] = p.service_name
+    named = {k: v for k, v in first.items() if k[4] != ""}
+
+    def service(k, r):
+        raw = procs.get(k[:4], {}).get(r.process_id) if r.process_id is not None else None
+        raw = raw or ""
+        return raw, raw[:-3] if raw.endswith(".ob") else raw
+
+    out = {}
+    for k, r in named.items():
+        parent = None
+        for ref in r.references or []:
+            if ref.ref_type == "CHILD_OF" and k[:4] + (ref.span_id,) in named:
+                parent = named[k[:4] + (ref.span_id,)]
+                break
+        if parent is None:
+            continue
+        craw, csvc = service(k, parent)
+        eraw, esvc = service(k, r)
+        if not csvc or not esvc or {craw, csvc, eraw, esvc} & set(excluded) or csvc == esvc:
+            continue
+        out[k] = (csvc, esvc, r.start_time_us or 0, (r.duration_us or 0) / 1000.0)
+    return out
+
+
+def test_calls_match_brute_force(spark, small):
+    from tracemill.functions.columns import DEFAULT_EXCLUDED_SERVICES
+    from tracemill.sources.tables import read_table
+
+    spans = read_table(spark, small, "span_exports")
+    traces = read_table(spark, small, "trace_exports")
+    got = {
+        (r.run_id, r.day, r.searched_service, r.trace_id, r.span_id): (r.caller_service, r.callee_service, r.start_time_us, r.duration_ms)
+        for r in tr.cross_service_calls(spans, traces).collect()
+    }
+    assert got == _brute_calls(spans.collect(), traces.collect(), DEFAULT_EXCLUDED_SERVICES)

@@ -162,6 +162,18 @@ def span_error_flags(spans: DataFrame, named: DataFrame | None = None) -> DataFr
     return s.select(*SPAN_KEY, error_flag("tags").alias("error"))
 
 
+def trace_process_maps(traces: DataFrame) -> DataFrame:
+    """Per trace, its merged process table as a map from process id to service name.
+
+    Copies are repartitioned by trace once; merging the entries and building
+    the map then run on that partitioning.
+    """
+    procs = merged_trace_processes(traces.repartition(*TRACE_KEY)).where(F.col("process_id").isNotNull())
+    return procs.groupBy(*TRACE_KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("process_id", "service_name"))).alias("processes")
+    )
+
+
 def cross_service_calls(
     spans: DataFrame,
     traces: DataFrame,
@@ -170,31 +182,57 @@ def cross_service_calls(
 ) -> DataFrame:
     """Parent-child span pairs between two different known services.
 
-    The parent is resolved first (:func:`span_parent_links`); only then are the
-    pairs filtered, so an excluded or same-service parent drops the span and no
-    grandparent is tried. Time and latency are the child's.
+    Spans are deduplicated (a partial aggregate by span key), then shuffled
+    once by trace together with the trace's merged process map. Within each
+    trace the parent is resolved first -- the first ``CHILD_OF`` reference
+    naming a span of the trace -- and only then are pairs filtered, so an
+    excluded or same-service parent drops the span and no grandparent is
+    tried. Time and latency are the child's. A trace's spans are held together
+    while it is resolved, which is bounded by the size of one trace.
     """
     names = excluded_services(excluded)
-    s = named_spans(spans)
-    links = span_parent_links(spans, s)
-    svc = _with_services(s, merged_trace_processes(traces), namespace)
-    child = svc.select(
-        *SPAN_KEY,
-        F.col("service_raw").alias("callee_raw"),
-        F.col("service").alias("callee_service"),
-        F.coalesce("start_time_us", F.lit(0)).cast("long").alias("start_time_us"),
-        (F.coalesce("duration_us", F.lit(0)).cast("double") / 1000.0).alias("duration_ms"),
-        error_flag("tags").alias("error"),
-    )
-    parent = svc.select(
+    s = named_spans(spans).repartition(*TRACE_KEY)
+    joined = s.join(trace_process_maps(traces), TRACE_KEY, "left")
+    raw = F.coalesce(F.try_element_at(F.col("processes"), F.col("process_id")), F.lit(""))
+    facts = joined.select(
         *TRACE_KEY,
-        F.col("span_id").alias("parent_span_id"),
-        F.col("service_raw").alias("caller_raw"),
-        F.col("service").alias("caller_service"),
+        F.struct(
+            F.col("span_id").alias("span_id"),
+            raw.alias("raw"),
+            strip_namespace(raw, namespace).alias("svc"),
+            F.col("references").alias("refs"),
+            F.coalesce("start_time_us", F.lit(0)).cast("long").alias("start_time_us"),
+            (F.coalesce("duration_us", F.lit(0)).cast("double") / 1000.0).alias("duration_ms"),
+            error_flag("tags").alias("error"),
+        ).alias("f"),
     )
-    pairs = links.join(child, on=SPAN_KEY).join(parent, on=TRACE_KEY + ["parent_span_id"])
+    per_trace = facts.groupBy(*TRACE_KEY).agg(F.collect_list("f").alias("spans"))
+    by_id = F.map_from_entries(F.transform("spans", lambda x: F.struct(x["span_id"], F.struct(x["raw"], x["svc"]))))
+    per_trace = per_trace.select(*TRACE_KEY, "spans", by_id.alias("by_id"))
+
+    def with_parent(x: Column) -> Column:
+        resolving = F.filter(
+            F.coalesce(x["refs"], F.array().cast(spans.schema["references"].dataType)),
+            lambda r: (r["ref_type"] == "CHILD_OF") & F.map_contains_key(F.col("by_id"), F.coalesce(r["span_id"], F.lit(""))),
+        )
+        parent_id = F.try_element_at(resolving, F.lit(1))["span_id"]
+        parent = F.try_element_at(F.col("by_id"), parent_id)
+        return F.struct(
+            x["span_id"].alias("span_id"),
+            parent["raw"].alias("caller_raw"),
+            parent["svc"].alias("caller_service"),
+            x["raw"].alias("callee_raw"),
+            x["svc"].alias("callee_service"),
+            parent_id.alias("parent_span_id"),
+            x["start_time_us"].alias("start_time_us"),
+            x["duration_ms"].alias("duration_ms"),
+            x["error"].alias("error"),
+        )
+
+    pairs = per_trace.select(*TRACE_KEY, F.inline(F.transform("spans", with_parent)))
     keep = (
-        (F.col("caller_service") != "")
+        F.col("parent_span_id").isNotNull()
+        & (F.col("caller_service") != "")
         & (F.col("callee_service") != "")
         & ~F.col("caller_raw").isin(*names)
         & ~F.col("caller_service").isin(*names)
