@@ -8,7 +8,7 @@ so results do not depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Label-name suffix that marks counters; everything else is read as a gauge.
@@ -167,6 +167,42 @@ def utc_text_to_micros(text: str | Column) -> Column:
     return F.when(valid, F.unix_micros(ts) + frac - offset_s.cast("long") * 1_000_000)
 
 
+def days_in_month(year: Column, month: Column) -> Column:
+    """Number of days of a (proleptic Gregorian) month."""
+    leap = ((F.pmod(year, F.lit(4)) == 0) & (F.pmod(year, F.lit(100)) != 0)) | (F.pmod(year, F.lit(400)) == 0)
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
+def civil_days(year: Column, month: Column, day: Column) -> Column:
+    """Days since 1970-01-01 of a calendar date, by integer arithmetic (days-from-civil).
+
+    Pure arithmetic keeps the expression cheap wherever the optimizer repeats
+    it, for instance in pushed-down filters.
+    """
+    y = (year - F.when(month <= 2, F.lit(1)).otherwise(F.lit(0))).cast("long")
+    era = F.floor(y / 400)
+    yoe = y - era * 400
+    mp = F.when(month > 2, month - 3).otherwise(month + 9)
+    doy = F.floor((153 * mp + 2) / 5) + day - 1
+    doe = yoe * 365 + F.floor(yoe / 4) - F.floor(yoe / 100) + doy
+    return (era * 146097 + doe - 719468).cast("long")
+
+
+def with_computed(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, computed exactly once per row.
+
+    The value comes out of a one-element generator. Filters on ``name`` are
+    then evaluated on the column instead of receiving a copy of ``expr`` in
+    every pushed-down predicate, which matters for expensive expressions such
+    as pattern matches and text parsing.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def micros_to_timestamp(micros: str | Column) -> Column:
     return F.timestamp_micros(col(micros))
 
