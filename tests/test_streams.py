@@ -22,6 +22,11 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _rounded(df):
+    """Rows with floats rounded, for results whose sums may be taken in another order."""
+    return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+
 def _land(df, inbox, name):
     """Write ``df`` as one Parquet file directly inside ``inbox``, as an arriving file would."""
     staging = tempfile.mkdtemp(prefix="staging-")
@@ -80,3 +85,22 @@ def test_span_stream_emits_each_key_once(spark, small):
     assert got.count() == got.select(*keys).distinct().count()
     want = spans.where("trace_id is not null and span_id is not null").select(*keys).distinct()
     assert _rows(got.select(*keys)) == _rows(want)
+
+
+def test_minute_tables_stream_equals_batch(spark, small):
+    from tracemill.plans.prepare import prepare
+
+    files = read_table(spark, small, "metric_files")
+    runs = read_table(spark, small, "runs")
+    spans = read_table(spark, small, "span_exports")
+    traces = read_table(spark, small, "trace_exports")
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    state = tempfile.mkdtemp(prefix="state-")
+    parts = _split(files, "window", 2)
+    _land(parts[-1], inbox, "later")
+    jobs.stream_minute_tables(spark, inbox, runs, spans, traces, state)
+    _land(parts[0], inbox, "earlier")
+    features, edges = jobs.stream_minute_tables(spark, inbox, runs, spans, traces, state)
+    p = prepare(spark, small)
+    assert _rounded(features) == _rounded(p.features)
+    assert _rounded(edges) == _rounded(p.edge_table)

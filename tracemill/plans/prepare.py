@@ -49,11 +49,27 @@ def prepare(
     scenario_override: str | None = None,
 ) -> Prepared:
     """Declare every stage from the export tables under ``root`` to the run tables."""
-    runs = read_table(spark, root, "runs")
-    files = read_table(spark, root, "metric_files")
-    spans = read_table(spark, root, "span_exports")
-    traces = read_table(spark, root, "trace_exports")
+    return prepare_frames(
+        read_table(spark, root, "runs"),
+        read_table(spark, root, "metric_files"),
+        read_table(spark, root, "span_exports"),
+        read_table(spark, root, "trace_exports"),
+        excluded,
+        namespace,
+        scenario_override,
+    )
+
 
+def prepare_frames(
+    runs: DataFrame,
+    files: DataFrame,
+    spans: DataFrame,
+    traces: DataFrame,
+    excluded: list[str] | None = None,
+    namespace: str = "ob",
+    scenario_override: str | None = None,
+) -> Prepared:
+    """Declare every stage from the given run, metric-file, span and trace frames."""
     catalog = rn.run_catalog(runs, scenario_override)
     bounds = rn.run_effective_bounds(catalog)
     points = mx.flatten_points(files.where(F.col("metric").isin(*feat.METRIC_SPEC_NAMES)), feat.service_label_of_metric())

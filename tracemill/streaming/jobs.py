@@ -243,3 +243,63 @@ def stream_service_in_rps(
     except AnalysisException:
         return spark.createDataFrame([], RATE_RESULT).select("run_id", "t_s", "service", "value")
     return done.select("run_id", "t_s", "service", "value")
+
+
+# ---------------------------------------------------------------- feature and edge tables
+
+STAGE_KEYS = ["run_id", "day"]
+
+
+def stream_minute_tables(
+    spark: SparkSession,
+    files_path: str,
+    runs: DataFrame,
+    spans: DataFrame,
+    traces: DataFrame,
+    location: str,
+    max_files: int = 1,
+) -> tuple[DataFrame, DataFrame]:
+    """Keep the feature and edge tables current as metric windows land.
+
+    Per batch, the metric files are stored and, for every run and export day
+    the batch touches, the day's staged rows are rebuilt from everything stored
+    for it: the trimmed pivot with its dependency features, and the trimmed
+    call edges of that day. Only those partitions are overwritten. The
+    cross-day steps -- earliest day wins, the run-wide service index, calendar
+    and scenario columns -- are applied when the tables are read, because a
+    new service shifts every later index. Returns (features, edges).
+    """
+    from ..operators import features as feat
+    from ..plans.prepare import prepare_frames
+
+    store = f"{location}/metric_files"
+    staged_features = f"{location}/staged_features"
+    staged_edges = f"{location}/staged_edges"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, store, batch_id)
+        touched = batch.select(*STAGE_KEYS).distinct()
+        files = spark.read.parquet(store).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        files = files.join(touched, STAGE_KEYS, "left_semi")
+        p = prepare_frames(
+            runs,
+            files,
+            spans.join(touched, STAGE_KEYS, "left_semi"),
+            traces.join(touched, STAGE_KEYS, "left_semi"),
+        )
+        for df, path in ((p.features_before_dedup, staged_features), (p.edges_trimmed, staged_edges)):
+            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*STAGE_KEYS).parquet(path)
+
+    run_available(_stream(spark, files_path, max_files), f"{location}/checkpoint", process)
+    catalog = rn.run_catalog(runs)
+    before = read_if_present(spark, staged_features)
+    edges = read_if_present(spark, staged_edges)
+    if before is None or edges is None:
+        p = prepare_frames(runs, spark.read.parquet(files_path).limit(0), spans.limit(0), traces.limit(0))
+        return p.features, p.edge_table
+    before = before.withColumn("day", F.col("day").cast("string")).withColumn("run_id", F.col("run_id").cast("string"))
+    edges = edges.withColumn("day", F.col("day").cast("string")).withColumn("run_id", F.col("run_id").cast("string"))
+    index = feat.service_index(before)
+    features = feat.service_minute_features(before, catalog, index)
+    kept = feat.edges_with_feature_days(edges, before)
+    return features, feat.service_call_edge_minute(kept, catalog, index)
