@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import canonical_labels, excluded_services, guarded_ratio, ieee_divide, label_or_empty, strip_namespace
+from ..sources.tables import materialize
 from . import timeseries as ts
 
 REQUESTS = "istio_requests_total"
@@ -65,15 +66,44 @@ class Evaluator:
         self.grid = grid
         self.window_s = window_s
         self.lookback_s = lookback_s
+        self._shared_rates: tuple[set[str], DataFrame] | None = None
+        self._shared_gauges: tuple[set[str], DataFrame] | None = None
+
+    def share(self, counters: set[str], gauges: set[str]) -> "Evaluator":
+        """Rate all ``counters`` and sample all ``gauges`` in one pass each.
+
+        Both results are written once to the session's checkpoint folder
+        (otherwise each consumer's filter would be pushed back into its own
+        copy of the plan). Later calls for these names filter the written
+        result instead of scanning, deduplicating and rating the raw samples
+        again; a rate or a gauge value is per series, so filtering series
+        afterwards is the same as filtering them first.
+        """
+        if counters:
+            s = ts.series_samples(self.raw.where(F.col("name").isin(*counters)))
+            self._shared_rates = (set(counters), materialize(ts.counter_rate(s, self.grid, self.window_s)))
+        if gauges:
+            s = ts.series_samples(self.raw.where(F.col("name").isin(*gauges)))
+            self._shared_gauges = (set(gauges), materialize(ts.gauge_at_steps(s, self.grid, self.lookback_s)))
+        return self
 
     def samples(self, name: str, where: Column | None = None) -> DataFrame:
         s = ts.series_samples(self.raw.where(F.col("name") == name))
         return s if where is None else s.where(where)
 
+    @staticmethod
+    def _pick(shared: DataFrame, name: str, where: Column | None) -> DataFrame:
+        picked = shared.where(F.col("name") == name)
+        return picked if where is None else picked.where(where)
+
     def rates(self, name: str, where: Column | None = None) -> DataFrame:
+        if self._shared_rates and name in self._shared_rates[0]:
+            return self._pick(self._shared_rates[1], name, where)
         return ts.counter_rate(self.samples(name, where), self.grid, self.window_s)
 
     def gauges(self, name: str, where: Column | None = None) -> DataFrame:
+        if self._shared_gauges and name in self._shared_gauges[0]:
+            return self._pick(self._shared_gauges[1], name, where)
         return ts.gauge_at_steps(self.samples(name, where), self.grid, self.lookback_s)
 
 
@@ -260,10 +290,15 @@ def features_from_raw_samples(
 ) -> DataFrame:
     """The thirteen service-minute metric columns evaluated directly from raw samples.
 
-    Request counters are rated once and shared by the four request metrics.
-    Each step maps to its minute; a service with the namespace suffix and one
-    without fall into the same cell, where the greatest raw name wins.
+    All counters are rated in one pass and all gauges sampled in another; the
+    thirteen metrics filter those shared results. Each step maps to its minute;
+    a service with the namespace suffix and one without fall into the same
+    cell, where the greatest raw name wins.
     """
+    ev.share(
+        {REQUESTS, DURATION_BUCKET, DURATION_SUM, DURATION_COUNT, CPU_SECONDS, CFS_PERIODS, CFS_THROTTLED},
+        {MEMORY, REPLICAS_SPEC, REPLICAS_AVAILABLE, POD_INFO},
+    )
     req = ev.rates(REQUESTS)
     parts = {
         "service_in_rps": service_in_rps(ev, namespace, req),

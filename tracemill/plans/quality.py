@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality as qa
+from ..sources.tables import materialize
 from .prepare import prepare
 
 
@@ -56,4 +57,4 @@ def global_overview(spark: SparkSession, root: str) -> DataFrame:
 def inspection_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-run quality report of the feature and edge tables."""
     p = prepare(spark, root)
-    return qa.inspection_report(p.features, p.edge_table)
+    return qa.inspection_report(materialize(p.features), materialize(p.edge_table))

@@ -36,3 +36,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def table_schema(spark: SparkSession, root: str, name: str):
     """Schema of an input table, used to declare streaming readers."""
     return read_table(spark, root, name).schema
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    Used where one result feeds several independent aggregates of the same
+    job: later stages read the written rows instead of recomputing the plan,
+    and a lost executor does not force a recomputation from the sources.
+    """
+    from ..streaming.common import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
