@@ -18,7 +18,7 @@ from ..operators import features as feat
 from ..operators import metric_exports as mx
 from ..operators import runs as rn
 from ..operators import traces as tr
-from ..sources.tables import read_table
+from ..sources.tables import materialize, read_table
 
 APP_NAME = "online_boutique"
 
@@ -47,8 +47,14 @@ def prepare(
     excluded: list[str] | None = None,
     namespace: str = "ob",
     scenario_override: str | None = None,
+    materialized: bool = False,
 ) -> Prepared:
-    """Declare every stage from the export tables under ``root`` to the run tables."""
+    """Declare every stage from the export tables under ``root`` to the run tables.
+
+    With ``materialized``, the trimmed pivot and the trimmed call edges -- the
+    two results every later stage branches from -- are computed once into the
+    session's checkpoint folder instead of once per branch.
+    """
     return prepare_frames(
         read_table(spark, root, "runs"),
         read_table(spark, root, "metric_files"),
@@ -57,6 +63,7 @@ def prepare(
         excluded,
         namespace,
         scenario_override,
+        materialized,
     )
 
 
@@ -68,6 +75,7 @@ def prepare_frames(
     excluded: list[str] | None = None,
     namespace: str = "ob",
     scenario_override: str | None = None,
+    materialized: bool = False,
 ) -> Prepared:
     """Declare every stage from the given run, metric-file, span and trace frames."""
     catalog = rn.run_catalog(runs, scenario_override)
@@ -78,6 +86,9 @@ def prepare_frames(
     pivot_trimmed = feat.trim_to_bounds(pivot, bounds)
     edges = tr.call_edges_by_minute(tr.cross_service_calls(spans, traces, excluded, namespace))
     edges_trimmed = feat.trim_to_bounds(edges, bounds)
+    if materialized:
+        pivot_trimmed = materialize(pivot_trimmed)
+        edges_trimmed = materialize(edges_trimmed)
     deps = feat.edge_dependency_features(edges_trimmed)
     before = feat.attach_dependencies(pivot_trimmed, deps)
     index = feat.service_index(pivot_trimmed)
@@ -149,27 +160,27 @@ def edge_dependency_features(spark: SparkSession, root: str) -> DataFrame:
 
 def service_minute_features(spark: SparkSession, root: str) -> DataFrame:
     """The main modelling table: one row per run, minute and service."""
-    return prepare(spark, root).features
+    return prepare(spark, root, materialized=True).features
 
 
 def service_call_edge_minute(spark: SparkSession, root: str) -> DataFrame:
     """The final caller-to-callee edge table per run and minute."""
-    return prepare(spark, root).edge_table
+    return prepare(spark, root, materialized=True).edge_table
 
 
 def service_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Index and active range of every service of each run's feature table."""
-    return feat.service_metadata(prepare(spark, root).features)
+    return feat.service_metadata(prepare(spark, root, materialized=True).features)
 
 
 def run_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Time range and service count per run and export day of the feature table."""
-    return feat.run_metadata(prepare(spark, root).features, APP_NAME)
+    return feat.run_metadata(prepare(spark, root, materialized=True).features, APP_NAME)
 
 
 def ready_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows written and duplicates removed per run for the finished tables."""
-    p = prepare(spark, root)
+    p = prepare(spark, root, materialized=True)
     return feat.ready_summary(
         p.catalog, p.metric_files, p.features_before_dedup, p.features, p.edges_before_dedup, p.edge_table
     )

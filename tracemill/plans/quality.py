@@ -14,7 +14,7 @@ from .prepare import prepare
 
 
 def _latest_day(spark: SparkSession, root: str) -> DataFrame:
-    return qa.select_day(prepare(spark, root).features)
+    return materialize(qa.select_day(prepare(spark, root, materialized=True).features))
 
 
 def service_gap_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -39,8 +39,8 @@ def negative_value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_feature_keys(spark: SparkSession, root: str) -> DataFrame:
     """Leftover duplicate keys in the feature and edge tables."""
-    p = prepare(spark, root)
-    rows = qa.select_day(p.features)
+    p = prepare(spark, root, materialized=True)
+    rows = materialize(qa.select_day(p.features))
     return qa.duplicate_feature_keys(rows, qa.edges_of_selected_days(p.edge_table, rows))
 
 
@@ -56,5 +56,5 @@ def global_overview(spark: SparkSession, root: str) -> DataFrame:
 
 def inspection_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-run quality report of the feature and edge tables."""
-    p = prepare(spark, root)
+    p = prepare(spark, root, materialized=True)
     return qa.inspection_report(materialize(p.features), materialize(p.edge_table))
