@@ -94,3 +94,34 @@ def test_access_log_line_numbers(spark):
     assert [r.line_no for r in rows] == list(range(1, 2501))
     assert rows[0].source == "east" and rows[0].file_name == "east/access.log"
     assert rows[61].value.startswith("h - - [11/Jul/2025:18:00:01")
+
+
+def test_assembled_traces_and_writers(spark, small):
+    from tracemill.sources.sinks import write_canonical_traces, write_request_series, write_schedule
+    from tracemill.sources.tables import ensure_event_time, read_run_tables
+
+    spans = read_table(spark, small, "span_exports")
+    traces = read_table(spark, small, "trace_exports")
+    a = tr.assemble_traces(spans, traces)
+    rows = a.collect()
+    assert len(rows) == tr.merged_trace_warnings(traces).count()
+    for r in rows:
+        starts = [(s.start_time_us, s.span_id) for s in r.spans]
+        assert starts == sorted(starts)
+        assert r.trace_start_us == (starts[0][0] if starts else 0)
+    out = tempfile.mkdtemp(prefix="canonical-")
+    write_canonical_traces(a, out)
+    assert spark.read.json(f"{out}/traces").count() == len(rows)
+
+    series = spark.createDataFrame([("d", 1, "2025-07-11T00:00:01-04:00", 3)], "dataset string, epoch_s bigint, timestamp string, request_count bigint")
+    write_request_series(series, f"{out}/series")
+    assert open(next(os.path.join(dp, f) for dp, _, fs in os.walk(f"{out}/series") for f in fs if f.endswith(".csv"))).read().splitlines()[0] == "timestamp,request_count"
+    sched = spark.createDataFrame([("d", 0, 10, 5, 0.5)], "dataset string, t_s bigint, users int, req_count bigint, rps_avg double")
+    write_schedule(sched, f"{out}/schedule")
+    text = open(next(os.path.join(dp, f) for dp, _, fs in os.walk(f"{out}/schedule") for f in fs if f.endswith(".csv"))).read()
+    assert "0.500000" in text
+
+    feats = spark.createDataFrame([(60, None), (120, None)], "timestamp_bucket_s bigint, timestamp_bucket_utc string")
+    assert ensure_event_time(feats).where("event_time is null").count() == 0
+    feats.write.partitionBy("timestamp_bucket_s").parquet(f"{out}/tables/t")
+    assert read_run_tables(spark, f"{out}/tables", "t").count() == 2

@@ -319,3 +319,37 @@ def repeated_traces(traces: DataFrame, limit: int = 20) -> DataFrame:
     w = Window.partitionBy(*PARTITION).orderBy("first_seen", "trace_id")
     ranked = per_trace.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
     return ranked.select(*TRACE_KEY, F.col("rank").cast("int").alias("rank"), "windows")
+
+
+def assemble_traces(spans: DataFrame, traces: DataFrame) -> DataFrame:
+    """Canonical traces: merged processes and warnings with their deduplicated spans nested.
+
+    Spans are nested in (start time, span id) order; ``trace_start_us`` is the
+    earliest span start (0 for a trace without spans) and orders the traces
+    of a file. One trace's spans are gathered together, bounded by the trace.
+    """
+    d = dedup_spans(spans)
+    span_struct = F.struct(
+        F.coalesce("start_time_us", F.lit(0)).cast("long").alias("start_time_us"),
+        F.col("span_id"),
+        F.col("process_id"),
+        F.col("operation_name"),
+        F.col("duration_us"),
+        F.col("references"),
+        F.col("tags"),
+    )
+    nested = d.groupBy(*TRACE_KEY).agg(F.array_sort(F.collect_list(span_struct)).alias("spans"))
+    procs = merged_trace_processes(traces).groupBy(*TRACE_KEY).agg(
+        F.collect_list(F.struct("process_id", "service_name")).alias("processes")
+    )
+    warnings = merged_trace_warnings(traces)
+    empty_spans = F.array().cast(nested.schema["spans"].dataType)
+    out = warnings.join(procs, TRACE_KEY, "left").join(nested, TRACE_KEY, "left")
+    spans_col = F.coalesce(F.col("spans"), empty_spans)
+    return out.select(
+        *TRACE_KEY,
+        F.coalesce(F.array_min(F.transform(spans_col, lambda s: s["start_time_us"])), F.lit(0)).alias("trace_start_us"),
+        F.coalesce(F.col("processes"), F.array().cast("array<struct<process_id:string,service_name:string>>")).alias("processes"),
+        "warnings",
+        spans_col.alias("spans"),
+    )

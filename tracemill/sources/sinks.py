@@ -56,3 +56,44 @@ def write_canonical_metrics(series: DataFrame, summary: DataFrame, root: str) ->
     """Write matrix documents under ``root/metrics`` and the merge summary under ``root/metrics_summary``."""
     write_table(metric_documents(series), f"{root}/metrics", ["run_id", "day", "metric"], "json")
     write_table(summary, f"{root}/metrics_summary", ["run_id", "day"], "json")
+
+
+def write_canonical_traces(assembled: DataFrame, root: str) -> None:
+    """Write one trace per JSON line under ``root/traces``, by run, day and searched service.
+
+    Within each folder the traces are ordered by their earliest span.
+    """
+    (
+        assembled.repartition("run_id", "day", "searched_service")
+        .sortWithinPartitions("trace_start_us", "trace_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id", "day", "searched_service")
+        .json(f"{root}/traces")
+    )
+
+
+def write_request_series(series: DataFrame, path: str) -> None:
+    """One CSV series per dataset with the header ``timestamp,request_count``, in time order."""
+    (
+        series.repartition("dataset")
+        .sortWithinPartitions("epoch_s")
+        .select("dataset", "timestamp", "request_count")
+        .write.mode("overwrite")
+        .option("header", True)
+        .partitionBy("dataset")
+        .csv(path)
+    )
+
+
+def write_schedule(schedule: DataFrame, path: str) -> None:
+    """One schedule CSV per dataset: ``t_s,users,req_count,rps_avg`` with ``rps_avg`` printed with six decimals."""
+    (
+        schedule.repartition("dataset")
+        .sortWithinPartitions("t_s")
+        .select("dataset", "t_s", "users", "req_count", F.format_string("%.6f", "rps_avg").alias("rps_avg"))
+        .write.mode("overwrite")
+        .option("header", True)
+        .partitionBy("dataset")
+        .csv(path)
+    )

@@ -49,3 +49,32 @@ def materialize(df: DataFrame) -> DataFrame:
 
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def read_run_tables(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A written run table (``service_minute_features``, ``service_call_edge_minute``, ...) below ``root``.
+
+    Partition folders (``run_id=...``) are discovered, so filters on the run
+    read only that run's folders.
+    """
+    path = f"{root.rstrip('/')}/{name}"
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("inferSchema", True)
+    return reader.load(path)
+
+
+def ensure_event_time(table: DataFrame, text: str = "timestamp_bucket_utc", epoch: str = "timestamp_bucket_s") -> DataFrame:
+    """Add ``event_time`` from the text time column; epoch seconds are used only when that column is absent or all null.
+
+    Unparseable text gives a null time. Whether the text column holds any value
+    is one aggregated flag read by the driver.
+    """
+    from pyspark.sql import functions as F
+
+    from ..functions.columns import utc_text_to_micros
+
+    has_text = text in table.columns and table.where(F.col(text).isNotNull()).limit(1).count() > 0
+    if has_text:
+        return table.withColumn("event_time", F.timestamp_micros(utc_text_to_micros(text)))
+    return table.withColumn("event_time", F.timestamp_seconds(F.col(epoch)))
