@@ -8,6 +8,8 @@ the plan above it selects and filters.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 TELEMETRY_TABLES = (
@@ -39,16 +41,20 @@ def table_schema(spark: SparkSession, root: str, name: str):
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a table in the session's checkpoint folder and read it back.
 
-    Used where one result feeds several independent aggregates of the same
-    job: later stages read the written rows instead of recomputing the plan,
-    and a lost executor does not force a recomputation from the sources.
+    Used where one result feeds several independent branches of the same job:
+    later stages read the written rows instead of recomputing the plan, and a
+    lost executor does not force a recomputation from the sources. Writing a
+    Parquet table computes the plan once (an eager ``checkpoint()`` computes
+    it twice unless cached) and keeps the rows columnar.
     """
     from ..streaming.common import checkpoint_root
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_run_tables(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
