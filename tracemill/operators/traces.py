@@ -51,14 +51,16 @@ def _export_order() -> Column:
     return F.struct("window", "trace_pos", "span_pos")
 
 
-def dedup_spans(spans: DataFrame) -> DataFrame:
+def dedup_spans(spans: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """One span per run, day, searched service, trace id and span id; the first copy wins.
 
     Copies are ordered by window name, trace position and span position; the
-    winner is taken whole. ``min_by`` is a partial aggregate, so copies are
+    winner is taken whole (or the ``payload`` columns a caller needs, so the
+    scan reads no others). ``min_by`` is a partial aggregate, so copies are
     reduced map-side before the shuffle by span key. Idempotent.
     """
-    payload = [c for c in SPAN_COLUMNS if c not in SPAN_KEY]
+    if payload is None:
+        payload = [c for c in SPAN_COLUMNS if c not in SPAN_KEY]
     kept = (
         spans.where(F.col("trace_id").isNotNull() & F.col("span_id").isNotNull())
         .groupBy(*SPAN_KEY)
@@ -94,9 +96,9 @@ def merged_trace_warnings(traces: DataFrame) -> DataFrame:
     return merged.select(*TRACE_KEY, F.concat(first, F.array_except(rest, first)).alias("warnings"))
 
 
-def named_spans(spans: DataFrame) -> DataFrame:
+def named_spans(spans: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """Deduplicated spans that carry a non-empty id: the spans that can call or be called."""
-    return dedup_spans(spans).where(F.col("span_id") != "")
+    return dedup_spans(spans, payload).where(F.col("span_id") != "")
 
 
 def span_service_names(spans: DataFrame, traces: DataFrame, namespace: str = "ob") -> DataFrame:
@@ -191,7 +193,8 @@ def cross_service_calls(
     while it is resolved, which is bounded by the size of one trace.
     """
     names = excluded_services(excluded)
-    s = named_spans(spans).repartition(*TRACE_KEY)
+    needed = ["window", "trace_pos", "span_pos", "process_id", "start_time_us", "duration_us", "references", "tags"]
+    s = named_spans(spans, needed).repartition(*TRACE_KEY)
     joined = s.join(trace_process_maps(traces), TRACE_KEY, "left")
     raw = F.coalesce(F.try_element_at(F.col("processes"), F.col("process_id")), F.lit(""))
     facts = joined.select(
