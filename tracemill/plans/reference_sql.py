@@ -10,7 +10,16 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 
-CHECKED_JOBS = ("dedup_spans", "trace_dedup_summary", "truncated_trace_slices", "export_window_coverage")
+CHECKED_JOBS = (
+    "dedup_spans",
+    "trace_dedup_summary",
+    "truncated_trace_slices",
+    "export_window_coverage",
+    "merged_trace_processes",
+    "repeated_traces",
+    "schedule_extent",
+    "raw_sample_duplicates",
+)
 
 
 def reference_sql(name: str) -> str:
