@@ -224,7 +224,7 @@ def increment_windows(
 
 def stable_metric_increment(raw: DataFrame, windows: DataFrame) -> DataFrame:
     """Raw samples inside their run's load window, with the window bounds attached."""
-    j = raw.join(windows, "run_id")
+    j = raw.join(F.broadcast(windows), "run_id")
     keep = (F.col("ts_ms") >= F.col("window_start_s") * 1000) & (F.col("ts_ms") <= F.col("window_end_s") * 1000)
     return j.where(keep).select("run_id", "name", "labels", "ts_ms", "value", "window_start_s", "window_end_s")
 
@@ -302,7 +302,7 @@ def trace_search(
     k = F.floor(rel / slice_us)
     hits = (
         store.where(F.col("service").isin(*services) & F.col("start_time_us").isNotNull())
-        .join(ranges, "run_id")
+        .join(F.broadcast(ranges), "run_id")
         .where((rel >= 0) & (F.col("start_time_us") < F.col("hi") * 1_000_000))
         .select("run_id", "service", (F.col("lo") + k * slice_s).cast("long").alias("slice_start_s"), "trace_id")
         .distinct()

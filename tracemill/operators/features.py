@@ -188,10 +188,11 @@ def calendar_features(minutes: DataFrame) -> DataFrame:
 def trim_to_bounds(df: DataFrame, bounds: DataFrame, ts: str = "timestamp_bucket_s") -> DataFrame:
     """Keep rows whose minute lies in the run's effective range, both ends included.
 
-    The bounds table has one row per run, so the join is broadcast once Spark
-    has measured it; the range test is a plain filter after an equi-join.
+    The bounds table has one row per run and is broadcast, so a run with most
+    of the rows is not gathered into one shuffle partition; the range test is
+    a plain filter after the equi-join.
     """
-    b = bounds.select("run_id", "effective_start_s", "effective_end_s")
+    b = F.broadcast(bounds.select("run_id", "effective_start_s", "effective_end_s"))
     return (
         df.join(b, "run_id")
         .where(F.col(ts).between(F.col("effective_start_s"), F.col("effective_end_s")))

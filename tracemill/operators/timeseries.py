@@ -11,8 +11,9 @@ evaluate series on each run's step grid -- ``S - pad + step * k`` up to
 * :func:`bucket_quantile` -- a quantile from cumulative histogram buckets.
 
 Samples are mapped to the steps whose window contains them by integer
-arithmetic against the run's grid (an equi-join on ``run_id`` with a small
-per-run table), never by a range join. Each (series, step) group holds only the
+arithmetic against the run's grid, never by a range join. The grid has one
+row per run, so it is broadcast: a run holding most of the samples is still
+spread over all tasks instead of landing in one shuffle partition. Each (series, step) group holds only the
 few samples of one window, so a very long or very hot series is spread over
 many independent groups instead of one task.
 """
@@ -40,7 +41,7 @@ def _k_at_or_after(ms: Column, base_s: Column, step_s: Column) -> Column:
 
 def steps_covering(samples: DataFrame, grid: DataFrame, window_s: int) -> DataFrame:
     """Pair each sample with every grid step ``t`` such that ``t - window < ts <= t``."""
-    j = samples.join(grid, "run_id")
+    j = samples.join(F.broadcast(grid), "run_id")
     lo = F.greatest(_k_at_or_after(F.col("ts_ms"), F.col("base_s"), F.col("step_s")), F.lit(0))
     hi = F.least(
         _k_at_or_after(F.col("ts_ms") + window_s * 1000, F.col("base_s"), F.col("step_s")) - 1, F.col("last_k")
@@ -101,7 +102,7 @@ def gauge_at_steps(samples: DataFrame, grid: DataFrame, lookback_s: int = 300) -
     """
     cell = _k_at_or_after(F.col("ts_ms"), F.col("base_s"), F.col("step_s"))
     latest = (
-        samples.join(grid, "run_id")
+        samples.join(F.broadcast(grid), "run_id")
         .select(*SERIES, "ts_ms", "value", "base_s", "step_s", "last_k", cell.alias("cell"))
         .groupBy(*SERIES, "cell", "base_s", "step_s", "last_k")
         .agg(F.max_by("value", "ts_ms").alias("value"), F.max("ts_ms").alias("ts_ms"))
