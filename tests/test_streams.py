@@ -104,3 +104,21 @@ def test_minute_tables_stream_equals_batch(spark, small):
     p = prepare(spark, small)
     assert _rounded(features) == _rounded(p.features)
     assert _rounded(edges) == _rounded(p.edge_table)
+
+
+def test_request_rate_stream_recomputes_late_steps(spark, small):
+    from tracemill.operators import runs as rn
+    from tracemill.operators import service_metrics as sm
+
+    raw = read_table(spark, small, "raw_samples")
+    runs = read_table(spark, small, "runs")
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    state = tempfile.mkdtemp(prefix="state-")
+    cut = raw.selectExpr("percentile_approx(ts_ms, 0.5)").first()[0]
+    _land(raw.where(F.col("ts_ms") > cut), inbox, "later-samples-first")
+    jobs.stream_service_in_rps(spark, inbox, runs, state)
+    _land(raw.where(F.col("ts_ms") <= cut), inbox, "earlier-samples-late")
+    _land(raw.where(F.col("ts_ms") <= cut), inbox, "repeated-rows")
+    got = jobs.stream_service_in_rps(spark, inbox, runs, state)
+    ev = sm.Evaluator(raw, rn.run_steps(rn.run_catalog(runs)))
+    assert _rounded(got) == _rounded(sm.service_in_rps(ev).select("run_id", "t_s", "service", "value"))

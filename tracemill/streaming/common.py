@@ -32,11 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+# Layout of the state a job keeps; a new layout starts from fresh state.
+STATE_VERSION = 2
+
+
 def job_location(spark: SparkSession, job: str, source: str) -> str:
     """Folder of one job over one input: checkpoint and outputs live below it."""
     name = source if "://" in source else os.path.abspath(source)
     key = hashlib.sha1(name.encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/{job}/{key}"
+    return f"{checkpoint_root(spark)}/{job}/v{STATE_VERSION}/{key}"
 
 
 def run_available(

@@ -39,6 +39,38 @@ def _stream(spark: SparkSession, path: str, max_files: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(as_glob(path))
 
 
+def read_partitions(
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    keys: DataFrame,
+    batch_id: int,
+    key_types: dict | None = None,
+) -> DataFrame:
+    """Rows of the stored batches up to ``batch_id`` in the partitions named by ``keys``.
+
+    ``keys`` (a few rows per batch: the runs and days or hours it touched) is
+    turned into a partition filter, so only those folders are listed and read.
+    Partition columns are declared, not inferred, so ids keep their text form.
+    """
+    names = keys.columns
+    fields = [f for f in schema.fields if f.name not in names]
+    fields += [StructField(n, (key_types or {}).get(n, StringType())) for n in names]
+    fields.append(StructField("batch_id", LongType()))
+    wanted = [tuple(r) for r in keys.collect()]
+    if not wanted:
+        return spark.createDataFrame([], StructType(fields)).drop("batch_id")
+    match = None
+    for values in wanted:
+        cond = None
+        for n, v in zip(names, values):
+            c = F.col(n) == F.lit(v)
+            cond = c if cond is None else cond & c
+        match = cond if match is None else match | cond
+    stored = spark.read.schema(StructType(fields)).parquet(table)
+    return stored.where((F.col("batch_id") <= batch_id) & match).drop("batch_id")
+
+
 # ---------------------------------------------------------------- access logs
 
 
@@ -168,10 +200,10 @@ def stream_metric_samples(spark: SparkSession, files_path: str, location: str, m
 
     def process(batch: DataFrame, batch_id: int) -> None:
         pts = mx.flatten_points(batch)
-        write_batch(pts, store, batch_id)
-        stored = spark.read.parquet(store).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        write_batch(pts, store, batch_id, ["run_id", "day"])
         touched = pts.select("run_id", "day").distinct()
-        merged = mx.dedup_points(stored.join(touched, ["run_id", "day"], "left_semi"))
+        stored = read_partitions(spark, store, pts.schema, touched, batch_id)
+        merged = mx.dedup_points(stored)
         (
             merged.select("metric", "series_key", "ts_s", "value", "run_id", "day")
             .write.mode("overwrite")
@@ -216,13 +248,18 @@ def stream_service_in_rps(
     grid = rn.run_steps(rn.run_catalog(runs))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.select("run_id", "name", "labels", "ts_ms", "value")
-        write_batch(raw, store, batch_id)
-        hits = ts.series_samples(raw.where(F.col("name") == sm.REQUESTS))
+        raw = batch.where(F.col("name") == sm.REQUESTS).select(
+            "run_id", "name", "labels", "ts_ms", "value", F.floor(F.col("ts_ms") / 3_600_000).cast("long").alias("hour")
+        )
+        write_batch(raw, store, batch_id, ["run_id", "hour"])
+        hits = ts.series_samples(raw)
         steps = ts.steps_covering(hits, grid, 60).select(
-            "run_id", F.floor((F.col("base_s") + F.col("step_s") * F.col("k")) / 3600).alias("hour")
+            "run_id", F.floor((F.col("base_s") + F.col("step_s") * F.col("k")) / 3600).cast("long").alias("hour")
         ).distinct()
-        stored = spark.read.parquet(store).where((F.col("batch_id") <= batch_id) & (F.col("name") == sm.REQUESTS)).drop("batch_id")
+        # A step early in an hour also needs the last minute of the hour before.
+        needed = steps.unionByName(steps.select("run_id", (F.col("hour") - 1).alias("hour"))).distinct()
+        stored = read_partitions(spark, store, raw.drop("run_id", "hour").schema, needed, batch_id, {"hour": LongType()})
+        stored = stored.drop("hour")
         window = stored.join(steps, "run_id").where(
             (F.col("ts_ms") > (F.col("hour") * 3600 - 60) * 1000) & (F.col("ts_ms") <= (F.col("hour") * 3600 + 3600) * 1000)
         ).drop("hour")
@@ -277,10 +314,9 @@ def stream_minute_tables(
     staged_edges = f"{location}/staged_edges"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store, batch_id)
+        write_batch(batch, store, batch_id, STAGE_KEYS)
         touched = batch.select(*STAGE_KEYS).distinct()
-        files = spark.read.parquet(store).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        files = files.join(touched, STAGE_KEYS, "left_semi")
+        files = read_partitions(spark, store, batch.schema, touched, batch_id)
         p = prepare_frames(
             runs,
             files,
