@@ -19,6 +19,7 @@ CHECKED_JOBS = (
     "repeated_traces",
     "schedule_extent",
     "raw_sample_duplicates",
+    "call_edges_by_minute",
 )
 
 
