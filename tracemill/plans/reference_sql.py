@@ -20,6 +20,8 @@ CHECKED_JOBS = (
     "schedule_extent",
     "raw_sample_duplicates",
     "call_edges_by_minute",
+    "users_schedule",
+    "daily_minute_curves",
 )
 
 
