@@ -33,7 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 # Layout of the state a job keeps; a new layout starts from fresh state.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def job_location(spark: SparkSession, job: str, source: str) -> str:

@@ -144,8 +144,8 @@ def stream_span_dedup(spark: SparkSession, spans_path: str, location: str, max_f
     """Each span key once as trace slices land; within a batch the first copy in window order wins.
 
     A batch keeps its first copy per key, drops keys already emitted by earlier
-    batches of the same run, day and searched service, and writes the rest to
-    its own batch folder.
+    batches of the same run, day and searched service (reading only those
+    partitions), and writes the rest to its own batch folder.
     """
     emitted = f"{location}/emitted"
 
@@ -154,21 +154,21 @@ def stream_span_dedup(spark: SparkSession, spans_path: str, location: str, max_f
         first = b.groupBy(*SPAN_KEY).agg(
             F.min_by(F.struct(*SPAN_PAYLOAD), F.struct("window", "trace_pos", "span_pos")).alias("p")
         ).select(*SPAN_KEY, "p.*")
-        earlier = read_if_present(spark, emitted)
-        if earlier is not None:
-            touched = first.select("run_id", "day", "searched_service").distinct()
-            seen = (
-                earlier.where(F.col("batch_id") < batch_id)
-                .select(*SPAN_KEY)
-                .join(touched, ["run_id", "day", "searched_service"], "left_semi")
-            )
+        touched = first.select("run_id", "day", "searched_service").distinct()
+        if batch_id > 0:
+            seen = read_partitions(spark, emitted, first.schema, touched, batch_id - 1).select(*SPAN_KEY)
             first = first.join(seen, SPAN_KEY, "left_anti")
-        write_batch(first, emitted, batch_id)
+        write_batch(first, emitted, batch_id, ["run_id", "day", "searched_service"])
 
     run_available(_stream(spark, spans_path, max_files), f"{location}/checkpoint", process)
-    done = read_if_present(spark, emitted)
     cols = SPAN_KEY + ["window", "process_id", "start_time_us", "duration_us"]
-    if done is None:
+    source = spark.read.parquet(spans_path).schema
+    parts = ["run_id", "day", "searched_service"]
+    fields = [source[c] for c in SPAN_KEY + SPAN_PAYLOAD if c not in parts]
+    fields += [StructField(c, StringType()) for c in parts] + [StructField("batch_id", LongType())]
+    try:
+        done = spark.read.schema(StructType(fields)).parquet(emitted)
+    except AnalysisException:
         return spark.read.parquet(spans_path).select(*cols).limit(0)
     return done.select(*cols)
 
