@@ -1,7 +1,6 @@
 """Counter rates, gauge lookups and histogram quantiles against worked examples and brute force."""
 
 import math
-import os
 from collections import defaultdict
 
 import pytest

@@ -22,6 +22,9 @@ CHECKED_JOBS = (
     "call_edges_by_minute",
     "users_schedule",
     "daily_minute_curves",
+    "span_service_names",
+    "span_parent_links",
+    "span_error_flags",
 )
 
 
