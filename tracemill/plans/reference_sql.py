@@ -25,6 +25,7 @@ CHECKED_JOBS = (
     "span_service_names",
     "span_parent_links",
     "span_error_flags",
+    "trace_search",
 )
 
 
