@@ -26,6 +26,7 @@ CHECKED_JOBS = (
     "span_parent_links",
     "span_error_flags",
     "trace_search",
+    "export_slices",
 )
 
 
