@@ -27,6 +27,8 @@ CHECKED_JOBS = (
     "span_error_flags",
     "trace_search",
     "export_slices",
+    "run_catalog",
+    "run_effective_bounds",
 )
 
 
