@@ -29,6 +29,8 @@ CHECKED_JOBS = (
     "export_slices",
     "run_catalog",
     "run_effective_bounds",
+    "log_line_rejects",
+    "merged_request_counts",
 )
 
 
