@@ -31,6 +31,9 @@ CHECKED_JOBS = (
     "run_effective_bounds",
     "log_line_rejects",
     "merged_request_counts",
+    "dedup_metric_samples",
+    "daily_peaks",
+    "schedule_minute_stats",
 )
 
 
