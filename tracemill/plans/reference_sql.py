@@ -34,6 +34,7 @@ CHECKED_JOBS = (
     "dedup_metric_samples",
     "daily_peaks",
     "schedule_minute_stats",
+    "pivot_service_minutes",
 )
 
 
