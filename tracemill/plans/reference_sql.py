@@ -35,6 +35,8 @@ CHECKED_JOBS = (
     "daily_peaks",
     "schedule_minute_stats",
     "pivot_service_minutes",
+    "calendar_features",
+    "service_index",
 )
 
 
