@@ -37,6 +37,7 @@ CHECKED_JOBS = (
     "pivot_service_minutes",
     "calendar_features",
     "service_index",
+    "edge_dependency_features",
 )
 
 
