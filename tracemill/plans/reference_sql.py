@@ -38,6 +38,8 @@ CHECKED_JOBS = (
     "calendar_features",
     "service_index",
     "edge_dependency_features",
+    "service_call_edge_minute",
+    "service_minute_features",
 )
 
 
