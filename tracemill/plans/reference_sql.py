@@ -40,6 +40,9 @@ CHECKED_JOBS = (
     "edge_dependency_features",
     "service_call_edge_minute",
     "service_minute_features",
+    "service_metadata",
+    "run_metadata",
+    "ready_summary",
 )
 
 
