@@ -43,6 +43,8 @@ CHECKED_JOBS = (
     "service_metadata",
     "run_metadata",
     "ready_summary",
+    "service_gap_stats",
+    "global_overview",
 )
 
 
