@@ -45,6 +45,9 @@ CHECKED_JOBS = (
     "ready_summary",
     "service_gap_stats",
     "global_overview",
+    "column_quality",
+    "negative_value_counts",
+    "duplicate_feature_keys",
 )
 
 
