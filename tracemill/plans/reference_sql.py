@@ -48,6 +48,7 @@ CHECKED_JOBS = (
     "column_quality",
     "negative_value_counts",
     "duplicate_feature_keys",
+    "regularize_schedule",
 )
 
 
