@@ -49,6 +49,8 @@ CHECKED_JOBS = (
     "negative_value_counts",
     "duplicate_feature_keys",
     "regularize_schedule",
+    "service_feature_series",
+    "run_target_users",
 )
 
 
