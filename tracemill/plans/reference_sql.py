@@ -51,6 +51,9 @@ CHECKED_JOBS = (
     "regularize_schedule",
     "service_feature_series",
     "run_target_users",
+    "request_series_from_logs",
+    "log_extraction_summary",
+    "logs_to_users_schedule",
 )
 
 
