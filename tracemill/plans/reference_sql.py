@@ -54,8 +54,19 @@ CHECKED_JOBS = (
     "request_series_from_logs",
     "log_extraction_summary",
     "logs_to_users_schedule",
+    "cross_service_calls",
+    "roll_up_pods",
+    "incomplete_export_slices",
+    "stream_log_request_counts",
+    "stream_span_dedup",
 )
 
+# Streams whose final result equals a batch job share that job's statement.
+SAME_AS_BATCH = {
+    "stream_metric_samples": "dedup_metric_samples",
+    "stream_minute_tables": "service_minute_features",
+}
+
 
 def reference_sql(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text()
+    return (HERE / f"{SAME_AS_BATCH.get(name, name)}.sql").read_text()
