@@ -59,6 +59,10 @@ CHECKED_JOBS = (
     "incomplete_export_slices",
     "stream_log_request_counts",
     "stream_span_dedup",
+    "metric_dedup_summary",
+    "canonical_metric_series",
+    "telemetry_time_range",
+    "stable_metric_increment",
 )
 
 # Streams whose final result equals a batch job share that job's statement.
