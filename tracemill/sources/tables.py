@@ -9,6 +9,7 @@ the plan above it selects and filters.
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,16 @@ def table_schema(spark: SparkSession, root: str, name: str):
     return read_table(spark, root, name).schema
 
 
+#: Folder of each table written by ``materialize``, for as long as its DataFrame is in use.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    location = jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the session's checkpoint folder and read it back.
 
@@ -47,14 +58,27 @@ def materialize(df: DataFrame) -> DataFrame:
     later stages read the written rows instead of recomputing the plan, and a
     lost executor does not force a recomputation from the sources. Writing a
     Parquet table computes the plan once (an eager ``checkpoint()`` computes
-    it twice unless cached) and keeps the rows columnar.
+    it twice unless cached) and keeps the rows columnar. The table is deleted
+    when the application ends, or earlier by ``discard``.
     """
     from ..streaming.common import checkpoint_root
 
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    folder = f"{checkpoint_root(spark)}/materialized/{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    files, location = _file_system(spark, folder)
+    files.deleteOnExit(location)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _written[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table written by ``materialize`` that nothing reads any more."""
+    folder = _written.pop(table, None)
+    if folder is not None:
+        files, location = _file_system(table.sparkSession, folder)
+        files.delete(location, True)
 
 
 def read_run_tables(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
