@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import read_table
+from ..sources.tables import materialize, read_table
 from .batches import small_batches
 from .quality_rules import line_ranges
 from .shingles import text_bytes, translate, words
@@ -174,10 +174,14 @@ def held_out(doc_id="doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``quality`` of the labelled documents that may be learned from."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> DataFrame:
+    """``text`` and ``quality`` of at most ``most`` labelled documents outside the held-out third, chosen by a hash of their id.
+
+    The labels are chosen before they meet the documents, so the join is with a small table and moves no texts.
+    """
     known = labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality")
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "quality")
+    chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
