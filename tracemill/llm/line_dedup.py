@@ -66,12 +66,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     A text of which nothing is left becomes null. At least one copy of every line stays
     in the corpus. Rows with the same id and text are one document that was read twice:
     they are treated alike and all kept. Null and empty texts, and texts of fewer than
-    three lines with a word, stay as they are.
+    three lines with a word, stay as they are. The spans grow with the corpus, so they
+    are never broadcast: the plan is the same at every size.
     """
     spans = materialize(repeated_passages(docs)).toDF("span_id", "span_text", "spans")
     docs = docs.drop("spans", "n_removed_lines")
     same = F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.xxhash64("text") == F.col("span_text"))
-    joined = docs.join(spans, same, "left").drop("span_id", "span_text")
+    joined = docs.join(spans.hint("merge"), same, "left").drop("span_id", "span_text")
     names = docs.columns
     at = names.index("text")
 
