@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.llm import decontamination, line_dedup, quality_classifier, source_mix
+from tracemill.llm import decontamination, line_dedup, quality_classifier, similar_documents, source_mix
 from tracemill.sources.tables import materialize, read_table
 
 
@@ -28,6 +28,11 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of each class of near duplicates."""
+    return similar_documents.keep_one_of_each_class(docs)
+
+
 def drop_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold an item of the stored benchmark."""
     return decontamination.remove_contaminated(docs, read_table(spark, root, "benchmark"))
@@ -42,6 +47,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 STAGES = [
     ("quality classifier", keep_good_texts),
     ("line dedup", cut_repeated_lines),
+    ("n-gram Jaccard join", keep_one_of_similar),
     ("benchmark decontamination", drop_test_items),
     ("source mix", mix_to_targets),
 ]
