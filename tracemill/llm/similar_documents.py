@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import discard, materialize, read_table
@@ -241,7 +241,11 @@ def links_within_groups(sets: DataFrame, key: str, percent: int) -> DataFrame:
 
 
 def smallest_hashes(sets: DataFrame, percent: int) -> DataFrame:
-    """One row per indexed hash of a node: ``token``, ``node``, ``grp``, whether it ``asks``, and how many must be found (``need``)."""
+    """One row per indexed hash of a node: ``token``, ``node``, ``grp``, whether it ``asks``, and how many must be found (``need``).
+
+    ``band`` is the logarithm of the node's size; similar nodes lie in the same or in neighbouring bands.
+    """
+    step = np.log(100 / percent) * 1.0001 if percent < 100 else 1.0
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,14 +257,20 @@ def smallest_hashes(sets: DataFrame, percent: int) -> DataFrame:
             rank = np.arange(len(tokens)) - np.repeat(np.cumsum(kept) - kept, kept)
             asks = rank < np.repeat(query_length(n, percent), kept)
             need = np.repeat(query_length(n, percent) - misses(n, percent), kept)
-            columns = [pa.array(tokens), batch.column("node").take(of), batch.column("grp").take(of), pa.array(asks), pa.array(need)]
-            yield pa.RecordBatch.from_arrays(columns, ["token", "node", "grp", "asks", "need"])
+            band = np.repeat(np.floor(np.log(np.maximum(n, 1)) / step).astype(np.int32), kept)
+            columns = [pa.array(tokens), batch.column("node").take(of), batch.column("grp").take(of), *map(pa.array, (band, asks, need))]
+            yield pa.RecordBatch.from_arrays(columns, ["token", "node", "grp", "band", "asks", "need"])
 
-    return sets.select("node", "grp", "shingles").mapInArrow(explode, "token long, node long, grp long, asks boolean, need long")
+    schema = "token long, node long, grp long, band int, asks boolean, need long"
+    return sets.select("node", "grp", "shingles").mapInArrow(explode, schema)
 
 
 def links_between_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """All links ``(src, dst)`` between nodes of different groups (``grp``), by way of the token-group matrix."""
+    """Links ``(src, dst)`` that join each node to every other group (``grp``) in which it has a similar node.
+
+    The token-group matrix holds the union of hashes for each group and size band. A node can miss only a few
+    of its hashes in a group that holds a similar node, so one of its rarest hashes leads there.
+    """
     rows = materialize(smallest_hashes(sets, percent))
     for _ in range(2):  # a partner has to qualify as well, so what is left may shrink further
         across = materialize(rows.groupBy("token").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).where("a < b").select("token"))
@@ -270,11 +280,18 @@ def links_between_groups(sets: DataFrame, percent: int) -> DataFrame:
         discard(rows)
         discard(met)
         rows = fewer
-    matrix = materialize(rows.select("token", F.col("grp").alias("opened")).distinct())
-    bound = rows.where("asks").join(matrix, "token").where("grp != opened").groupBy("node", "need", "opened").agg(F.count("*").alias("found"))
+    cell = F.xxhash64("grp", "band").alias("opened")
+    matrix = materialize(rows.select("token", F.col("grp").alias("held_by"), F.col("band").alias("held_band"), cell).distinct())
+    asked = materialize(rows.where("asks").join(matrix.groupBy("token").agg(F.count("*").alias("cells")), "token"))
+    found, turn = F.count("*").over(Window.partitionBy("node")), F.row_number().over(Window.partitionBy("node").orderBy("cells", "token"))
+    rare = asked.withColumn("found", found).withColumn("turn", turn).where("turn <= found - need + 1")
+    near = (F.col("grp") != F.col("held_by")) & (F.abs(F.col("band") - F.col("held_band")) <= 1)
+    pairs = materialize(rare.join(matrix, "token").where(near).select("node", "opened").distinct())
+    bound = pairs.join(asked.select("node", "need", "token"), "node").join(matrix.select("token", "opened"), ["token", "opened"])
+    bound = bound.groupBy("node", "opened", "need").agg(F.count("*").alias("found"))
     opened = materialize(bound.where("found >= need").select("node", "opened"))
 
-    members = rows.select("node", F.col("grp").alias("opened")).distinct().join(opened.select("opened").distinct(), "opened")
+    members = rows.select("node", cell).distinct().join(opened.select("opened").distinct(), "opened")
     members = materialize(members)
     n_members = members.groupBy("opened").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("member_blocks"))
     n_queries = opened.groupBy("opened").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("query_blocks"))
