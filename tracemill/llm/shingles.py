@@ -60,7 +60,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse."""
     out = np.full((2, n), 1, np.uint64)
     out[0, 1:], out[1, 1:] = _BASE, _INVERSE
@@ -73,7 +73,7 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     hashes = np.empty(len(starts), np.uint64)
     longest = int((ends - starts).max()) if len(starts) else 0
     size = max(_BLOCK, 1 << longest.bit_length())
-    up, down = _powers(size + 1)
+    up, down = powers(size + 1)
     low = 0
     while low < len(starts):
         at = starts[low]
