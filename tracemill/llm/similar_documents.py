@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import discard, materialize, read_table
@@ -268,8 +268,8 @@ def smallest_hashes(sets: DataFrame, percent: int) -> DataFrame:
 def links_between_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(src, dst)`` that join each node to every other group (``grp``) in which it has a similar node.
 
-    The token-group matrix holds the union of hashes for each group and size band. A node can miss only a few
-    of its hashes in a group that holds a similar node, so one of its rarest hashes leads there.
+    The token-group matrix holds the union of hashes for each group and size band; a node's partners lie in
+    its own or a neighbouring band.
     """
     rows = materialize(smallest_hashes(sets, percent))
     for _ in range(2):  # a partner has to qualify as well, so what is left may shrink further
@@ -282,13 +282,8 @@ def links_between_groups(sets: DataFrame, percent: int) -> DataFrame:
         rows = fewer
     cell = F.xxhash64("grp", "band").alias("opened")
     matrix = materialize(rows.select("token", F.col("grp").alias("held_by"), F.col("band").alias("held_band"), cell).distinct())
-    asked = materialize(rows.where("asks").join(matrix.groupBy("token").agg(F.count("*").alias("cells")), "token"))
-    found, turn = F.count("*").over(Window.partitionBy("node")), F.row_number().over(Window.partitionBy("node").orderBy("cells", "token"))
-    rare = asked.withColumn("found", found).withColumn("turn", turn).where("turn <= found - need + 1")
     near = (F.col("grp") != F.col("held_by")) & (F.abs(F.col("band") - F.col("held_band")) <= 1)
-    pairs = materialize(rare.join(matrix, "token").where(near).select("node", "opened").distinct())
-    bound = pairs.join(asked.select("node", "need", "token"), "node").join(matrix.select("token", "opened"), ["token", "opened"])
-    bound = bound.groupBy("node", "opened", "need").agg(F.count("*").alias("found"))
+    bound = rows.where("asks").join(matrix, "token").where(near).groupBy("node", "need", "opened").agg(F.count("*").alias("found"))
     opened = materialize(bound.where("found >= need").select("node", "opened"))
 
     members = rows.select("node", cell).distinct().join(opened.select("opened").distinct(), "opened")
