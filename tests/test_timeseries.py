@@ -134,3 +134,12 @@ def test_gauge_matches_brute_force(spark, small):
     assert set(got) == set(expected)
     for key, v in expected.items():
         assert (math.isnan(v) and math.isnan(got[key])) or got[key] == v
+
+
+def test_null_samples_never_count(spark):
+    g = grid(spark, 0, 2)
+    with_null = ts.counter_rate(ts.series_samples(raw(spark, [(15_000, 100.0), (30_000, None), (45_000, 6.0)])), g).collect()
+    without = ts.counter_rate(ts.series_samples(raw(spark, [(15_000, 100.0), (45_000, 6.0)])), g).collect()
+    assert with_null == without and without[0].rate > 0
+    gauge = ts.gauge_at_steps(ts.series_samples(raw(spark, [(15_000, 3.0), (59_000, None)], "x_bytes")), g).collect()
+    assert {r.value for r in gauge} == {3.0}

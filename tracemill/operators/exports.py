@@ -11,6 +11,7 @@ search limit, and re-run the trace search over stored spans.
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -195,7 +196,7 @@ def resolve_time_range(
 
 def select_time_range(raw: DataFrame, start_s: float, end_s: float) -> DataFrame:
     """Raw samples with ``start <= ts_ms / 1000 <= end``; the filter reaches the Parquet scan."""
-    return raw.where((F.col("ts_ms") >= F.lit(start_s * 1000.0)) & (F.col("ts_ms") <= F.lit(end_s * 1000.0)))
+    return raw.where(F.col("ts_ms").between(ceil(start_s * 1000), floor(end_s * 1000)))
 
 
 def increment_windows(
@@ -224,7 +225,7 @@ def increment_windows(
 
 def stable_metric_increment(raw: DataFrame, windows: DataFrame) -> DataFrame:
     """Raw samples inside their run's load window, with the window bounds attached."""
-    j = raw.join(F.broadcast(windows), "run_id")
+    j = raw.join(windows, "run_id")
     keep = (F.col("ts_ms") >= F.col("window_start_s") * 1000) & (F.col("ts_ms") <= F.col("window_end_s") * 1000)
     return j.where(keep).select("run_id", "name", "labels", "ts_ms", "value", "window_start_s", "window_end_s")
 
@@ -302,7 +303,7 @@ def trace_search(
     k = F.floor(rel / slice_us)
     hits = (
         store.where(F.col("service").isin(*services) & F.col("start_time_us").isNotNull())
-        .join(F.broadcast(ranges), "run_id")
+        .join(ranges, "run_id")
         .where((rel >= 0) & (F.col("start_time_us") < F.col("hi") * 1_000_000))
         .select("run_id", "service", (F.col("lo") + k * slice_s).cast("long").alias("slice_start_s"), "trace_id")
         .distinct()

@@ -188,11 +188,10 @@ def calendar_features(minutes: DataFrame) -> DataFrame:
 def trim_to_bounds(df: DataFrame, bounds: DataFrame, ts: str = "timestamp_bucket_s") -> DataFrame:
     """Keep rows whose minute lies in the run's effective range, both ends included.
 
-    The bounds table has one row per run and is broadcast, so a run with most
-    of the rows is not gathered into one shuffle partition; the range test is
-    a plain filter after the equi-join.
+    The bounds table has one row per run. Spark broadcasts it while it is small, and
+    splits large runs if it has to shuffle; the range test is a plain filter after the equi-join.
     """
-    b = F.broadcast(bounds.select("run_id", "effective_start_s", "effective_end_s"))
+    b = bounds.select("run_id", "effective_start_s", "effective_end_s")
     return (
         df.join(b, "run_id")
         .where(F.col(ts).between(F.col("effective_start_s"), F.col("effective_end_s")))
@@ -316,7 +315,7 @@ def service_metadata(features: DataFrame) -> DataFrame:
     )
 
 
-def run_metadata(features: DataFrame, app_name: str = "online_boutique", bucket_seconds: int = 60) -> DataFrame:
+def run_metadata(features: DataFrame, app_name: str = "application", bucket_seconds: int = 60) -> DataFrame:
     """Per run and export day of the feature table: range, service count, bucket size and app name."""
     agg = features.groupBy("run_id", "day").agg(
         F.max("scenario_id").alias("scenario_id"),

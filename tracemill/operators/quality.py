@@ -230,7 +230,10 @@ def inspection_report(features: DataFrame, edges: DataFrame, day: str | None = N
         F.max("timestamp_bucket_utc").alias("end_time_utc"),
         F.sort_array(F.collect_set("scenario_id")).alias("scenario_ids"),
     ).withColumn("column_count", F.lit(len(features.columns)))
-    ecount = erows.groupBy("run_id").agg(F.count(F.lit(1)).alias("edge_rows"))
+    ecount = erows.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("edge_rows"), F.min("timestamp_bucket_utc").alias("edge_start_time_utc"),
+        F.max("timestamp_bucket_utc").alias("edge_end_time_utc"),
+    )
     dups = duplicate_feature_keys(rows, erows).groupBy("run_id").agg(
         F.sort_array(F.collect_list(F.struct("table_name", "duplicates"))).alias("duplicates")
     )
@@ -271,4 +274,7 @@ def inspection_report(features: DataFrame, edges: DataFrame, day: str | None = N
         "gaps",
         "column_profiles",
         F.coalesce("negative_values", empty_neg).alias("negative_values"),
+        F.lit(len(edges.columns)).alias("edge_column_count"),
+        "edge_start_time_utc",
+        "edge_end_time_utc",
     )

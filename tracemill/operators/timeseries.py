@@ -29,8 +29,8 @@ SERIES = ["run_id", "name", "labels"]
 
 
 def series_samples(raw: DataFrame) -> DataFrame:
-    """Samples with canonical labels; exact repeats once, two values at one instant keep the larger."""
-    s = raw.select("run_id", "name", canonical_labels("labels").alias("labels"), "ts_ms", "value")
+    """Samples with canonical labels; exact repeats once, two values at one instant keep the larger, null values never count."""
+    s = raw.where("value is not null").select("run_id", "name", canonical_labels("labels").alias("labels"), "ts_ms", "value")
     return s.groupBy(*SERIES, "ts_ms").agg(F.max("value").alias("value"))
 
 
@@ -41,7 +41,7 @@ def _k_at_or_after(ms: Column, base_s: Column, step_s: Column) -> Column:
 
 def steps_covering(samples: DataFrame, grid: DataFrame, window_s: int) -> DataFrame:
     """Pair each sample with every grid step ``t`` such that ``t - window < ts <= t``."""
-    j = samples.join(F.broadcast(grid), "run_id")
+    j = samples.join(grid, "run_id")
     lo = F.greatest(_k_at_or_after(F.col("ts_ms"), F.col("base_s"), F.col("step_s")), F.lit(0))
     hi = F.least(
         _k_at_or_after(F.col("ts_ms") + window_s * 1000, F.col("base_s"), F.col("step_s")) - 1, F.col("last_k")
@@ -102,7 +102,7 @@ def gauge_at_steps(samples: DataFrame, grid: DataFrame, lookback_s: int = 300) -
     """
     cell = _k_at_or_after(F.col("ts_ms"), F.col("base_s"), F.col("step_s"))
     latest = (
-        samples.join(F.broadcast(grid), "run_id")
+        samples.join(grid, "run_id")
         .select(*SERIES, "ts_ms", "value", "base_s", "step_s", "last_k", cell.alias("cell"))
         .groupBy(*SERIES, "cell", "base_s", "step_s", "last_k")
         .agg(F.max_by("value", "ts_ms").alias("value"), F.max("ts_ms").alias("ts_ms"))

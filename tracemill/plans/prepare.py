@@ -20,7 +20,7 @@ from ..operators import runs as rn
 from ..operators import traces as tr
 from ..sources.tables import materialize, read_table
 
-APP_NAME = "online_boutique"
+APP_NAME = "application"
 
 
 @dataclass

@@ -12,6 +12,7 @@ import uuid
 import weakref
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TELEMETRY_TABLES = (
     "log_lines",
@@ -81,14 +82,16 @@ def discard(table: DataFrame) -> None:
         files.delete(location, True)
 
 
-def read_run_tables(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_run_tables(spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
     """A written run table (``service_minute_features``, ``service_call_edge_minute``, ...) below ``root``.
 
     Partition folders (``run_id=...``) are discovered, so filters on the run
-    read only that run's folders.
+    read only that run's folders. With a ``schema`` nothing is guessed, so a run called 007 keeps its name.
     """
     path = f"{root.rstrip('/')}/{name}"
     reader = spark.read.format(fmt)
+    if schema is not None:
+        return reader.schema(schema).option("header", True).load(path).select(*schema.names)
     if fmt == "csv":
         reader = reader.option("header", True).option("inferSchema", True)
     return reader.load(path)
