@@ -41,7 +41,7 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Words to take of each document so that each source gets its share of the mix."""
     taken, _ = source_mix.mix_sources(docs, F.array("source"))
-    return taken.select("doc_id", F.get_json_object("pattern", "$.s[0]").alias("source"), "size", "taken")
+    return taken.select("doc_id", source_mix.first_source().alias("source"), "size", "taken")
 
 
 STAGES = [

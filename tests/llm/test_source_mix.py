@@ -60,6 +60,13 @@ def test_overlapping_sources(spark):
     assert sums == {'{"s":["a"]}': 100, '{"s":["b"]}': 100, '{"s":["a","b"]}': 100}
 
 
+def test_documents_without_a_source_stay(spark, tmp_path):
+    rows = [(1, "a b c", None), (2, "a b", "s"), (3, None, None)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.size, r.source_size) for r in mixed_documents(spark, str(tmp_path)).collect()}
+    assert got == {1: (3, 3), 2: (2, 2), 3: (0, 3)}
+
+
 def test_empty_table(spark, small):
     taken, sources = mix_sources(spark.createDataFrame([], SCHEMA), F.array("source"))
     assert taken.collect() == sources.collect() == []

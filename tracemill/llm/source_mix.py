@@ -167,10 +167,14 @@ def mix_sources(docs: DataFrame, sources: Column, targets: Callable[[dict], dict
     return select_documents(sized, wanted, seed), table
 
 
+def first_source() -> Column:
+    """The first source of a ``pattern``, which is null for documents without one."""
+    return F.from_json("pattern", "s array<string>")["s"][0]
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes of every stored document, with the size and target of its source."""
     docs = read_table(spark, root, "documents")
     taken, sources = mix_sources(docs, F.array("source"))
-    of = F.get_json_object("pattern", "$.s[0]")
-    joined = taken.withColumn("of", of).join(sources, F.col("of").eqNullSafe(F.col("source")))
+    joined = taken.withColumn("of", first_source()).join(sources, F.col("of").eqNullSafe(F.col("source")))
     return joined.select("doc_id", "size", "source_size", "target", "taken")
