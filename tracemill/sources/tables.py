@@ -42,6 +42,9 @@ def table_schema(spark: SparkSession, root: str, name: str):
     return read_table(spark, root, name).schema
 
 
+#: Makes Spark delete a query's shuffle files when the query ends instead of at some later garbage collection.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Folder of each table written by ``materialize``, for as long as its DataFrame is in use.
 _written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
@@ -59,14 +62,20 @@ def materialize(df: DataFrame) -> DataFrame:
     later stages read the written rows instead of recomputing the plan, and a
     lost executor does not force a recomputation from the sources. Writing a
     Parquet table computes the plan once (an eager ``checkpoint()`` computes
-    it twice unless cached) and keeps the rows columnar. The table is deleted
+    it twice unless cached) and keeps the rows columnar. Its shuffle files are
+    dropped once the table is written. The table is deleted
     when the application ends, or earlier by ``discard``.
     """
     from ..streaming.common import checkpoint_root
 
     spark = df.sparkSession
     folder = f"{checkpoint_root(spark)}/materialized/{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    kept = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, kept)
     files, location = _file_system(spark, folder)
     files.deleteOnExit(location)
     table = spark.read.schema(df.schema).parquet(folder)
