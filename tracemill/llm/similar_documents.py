@@ -8,15 +8,16 @@ documents and groups that provably hold no further link.
 2. A similar document holds all but a few of a node's shingles, so most of the node's smallest
    shingle hashes have to occur elsewhere. Nodes for which they do not are alone.
 3. The others are partitioned into groups of similar nodes, several times over, and compared
-   within their groups. Linked nodes form larger groups.
-4. A token-group matrix holds the union of each group's shingles. It bounds how much a node can
-   share with any member of a group; only groups that reach the wanted overlap are opened and
-   compared with the node member by member.
+   within their groups. Linked nodes form components.
+4. Components of similar texts are partitioned into groups, and a token-group matrix holds the
+   union of each group's shingles. It bounds how much a node can share with any member of a group;
+   only groups that reach the wanted overlap are opened and compared with the node member by member.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,8 @@ PARTITIONS = 3
 #: Nodes and shingles of a group, at most (a longer document is a group of its own).
 GROUP_NODES = 256
 GROUP_SHINGLES = 1 << 21
+#: Nodes of a group in the token-group matrix, unless more of them are linked.
+MATRIX_NODES = 1024
 #: Members and queries that one task compares when a large group is opened.
 BLOCK_NODES = 512
 
@@ -241,11 +244,7 @@ def links_within_groups(sets: DataFrame, key: str, percent: int) -> DataFrame:
 
 
 def smallest_hashes(sets: DataFrame, percent: int) -> DataFrame:
-    """One row per indexed hash of a node: ``token``, ``node``, ``grp``, whether it ``asks``, and how many must be found (``need``).
-
-    ``band`` is the logarithm of the node's size; similar nodes lie in the same or in neighbouring bands.
-    """
-    step = np.log(100 / percent) * 1.0001 if percent < 100 else 1.0
+    """One row per indexed hash of a node: ``token``, ``node``, ``component``, whether it ``asks``, and how many must be found (``need``)."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,38 +256,70 @@ def smallest_hashes(sets: DataFrame, percent: int) -> DataFrame:
             rank = np.arange(len(tokens)) - np.repeat(np.cumsum(kept) - kept, kept)
             asks = rank < np.repeat(query_length(n, percent), kept)
             need = np.repeat(query_length(n, percent) - misses(n, percent), kept)
-            band = np.repeat(np.floor(np.log(np.maximum(n, 1)) / step).astype(np.int32), kept)
-            columns = [pa.array(tokens), batch.column("node").take(of), batch.column("grp").take(of), *map(pa.array, (band, asks, need))]
-            yield pa.RecordBatch.from_arrays(columns, ["token", "node", "grp", "band", "asks", "need"])
+            columns = [pa.array(tokens), batch.column("node").take(of), batch.column("component").take(of), pa.array(asks), pa.array(need)]
+            yield pa.RecordBatch.from_arrays(columns, ["token", "node", "component", "asks", "need"])
+
+    return sets.select("node", "component", "shingles").mapInArrow(explode, "token long, node long, component long, asks boolean, need long")
+
+
+def matrix_groups(members: DataFrame) -> DataFrame:
+    """The group (``grp``) of each ``component``, and whether the group is ``mixed``, that is, holds several components.
+
+    Components follow one another in order of a MinHash value, so texts that are almost similar enough to
+    be linked share a group and its union of hashes. A large component is a group of its own.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, nodes, shingles = [], 0, 0
+
+        def group() -> pa.RecordBatch:
+            columns = [held, [held[0]] * len(held), [len(held) > 1] * len(held)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["component", "grp", "mixed"])
 
-    schema = "token long, node long, grp long, band int, asks boolean, need long"
-    return sets.select("node", "grp", "shingles").mapInArrow(explode, schema)
+        for batch in batches:
+            for component, n, size in zip(*(batch.column(c).to_pylist() for c in ("component", "n", "size")), strict=True):
+                if held and (nodes + n > MATRIX_NODES or shingles + size > GROUP_SHINGLES):
+                    yield group()
+                    held, nodes, shingles = [], 0, 0
+                held.append(component)
+                nodes, shingles = nodes + n, shingles + size
+        if held:
+            yield group()
+
+    sizes = members.groupBy("component").agg(F.min("key0").alias("key"), F.count("*").alias("n"), F.sum("size").alias("size"))
+    ordered = sizes.repartitionByRange("key", "component").sortWithinPartitions("key", "component")
+    return ordered.select("component", "n", "size").mapInArrow(pack, "component long, grp long, mixed boolean")
 
 
-def links_between_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(src, dst)`` that join each node to every other group (``grp``) in which it has a similar node.
+def links_between_components(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(src, dst)`` of components that hold similar nodes.
 
-    The token-group matrix holds the union of hashes for each group and size band; a node's partners lie in
-    its own or a neighbouring band.
+    The token-group matrix holds the union of hashes of each group. Similarity works both ways, so of two
+    groups only one has its nodes looked up in the other.
     """
     rows = materialize(smallest_hashes(sets, percent))
     for _ in range(2):  # a partner has to qualify as well, so what is left may shrink further
-        across = materialize(rows.groupBy("token").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).where("a < b").select("token"))
-        met = materialize(rows.join(across, "token"))
-        able = met.where("asks").groupBy("node", "need").agg(F.count("*").alias("found")).where("found >= need").select("node")
-        fewer = materialize(met.join(materialize(able), "node"))
+        across = rows.groupBy("token").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+        met = materialize(rows.join(materialize(across.select("token")), "token"))
+        able = materialize(met.where("asks").groupBy("node", "need").agg(F.count("*").alias("found")).where("found >= need").select("node"))
+        fewer = materialize(met.join(able, "node"))
         discard(rows)
         discard(met)
         rows = fewer
-    cell = F.xxhash64("grp", "band").alias("opened")
-    matrix = materialize(rows.select("token", F.col("grp").alias("held_by"), F.col("band").alias("held_band"), cell).distinct())
-    near = (F.col("grp") != F.col("held_by")) & (F.abs(F.col("band") - F.col("held_band")) <= 1)
-    bound = rows.where("asks").join(matrix, "token").where(near).groupBy("node", "need", "opened").agg(F.count("*").alias("found"))
-    opened = materialize(bound.where("found >= need").select("node", "opened"))
-
-    members = rows.select("node", cell).distinct().join(opened.select("opened").distinct(), "opened")
-    members = materialize(members)
-    n_members = members.groupBy("opened").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("member_blocks"))
+
+    members = materialize(sets.select("node", "component", "key0", (F.length("shingles") / 8).cast("long").alias("size")).join(able, "node"))
+    members = materialize(members.join(materialize(matrix_groups(members)), "component").select("node", "grp", "mixed"))
+    placed = materialize(rows.join(members, "node").select("token", "node", "grp", "asks", "need"))
+    discard(rows)
+    matrix = materialize(placed.select("token", F.col("grp").alias("opened")).distinct())
+    bound = placed.where("asks").join(matrix, "token").where("opened < grp").groupBy("node", "need", "opened").agg(F.count("*").alias("found"))
+    own = members.where("mixed").select("node", F.col("grp").alias("opened"))
+    opened = materialize(bound.where("found >= need").select("node", "opened").union(own))
+    discard(placed)
+    discard(matrix)
+
+    held = members.select("node", F.col("grp").alias("opened"))
+    n_members = held.groupBy("opened").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("member_blocks"))
     n_queries = opened.groupBy("opened").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("query_blocks"))
     blocks = materialize(n_members.join(n_queries, "opened"))
 
@@ -296,17 +327,17 @@ def links_between_groups(sets: DataFrame, percent: int) -> DataFrame:
         """Each node once for every block of the other side."""
         placed = side.join(blocks, "opened").withColumn(own, F.pmod(F.xxhash64("node"), f"{own}s"))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        full = placed.join(sets, "node").select("node", "shingles", "opened", own, other)
-        return full.toDF("node", "shingles", "opened", own, other)
+        full = placed.join(sets, "node").select("component", "shingles", "opened", own, other)
+        return full.toDF("component", "shingles", "opened", own, other)
 
     def compare(queries: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         left, right = ([np.frombuffer(x, np.uint64) for x in side["shingles"]] for side in (queries, held))
-        a, b = np.nonzero(_linked(left, right, percent)) if left and right else ([], [])
-        _, first = np.unique(a, return_index=True)  # the members are linked already, so one link of each query joins it to all
-        return pd.DataFrame({"src": queries["node"].to_numpy()[a][first], "dst": held["node"].to_numpy()[b][first]})
+        a, b = np.nonzero(_linked(left, right, percent)) if left and right else (np.zeros(0, int), np.zeros(0, int))
+        links = pd.DataFrame({"src": queries["component"].to_numpy()[a], "dst": held["component"].to_numpy()[b]})
+        return links[links["src"] != links["dst"]].drop_duplicates()
 
     key = ["opened", "member_block", "query_block"]
-    asked, held = dealt(opened, "query_block", "member_block"), dealt(members, "member_block", "query_block")
+    asked, held = dealt(opened, "query_block", "member_block"), dealt(held, "member_block", "query_block")
     return asked.groupBy(key).cogroup(held.groupBy(key)).applyInPandas(compare, "src long, dst long")
 
 
@@ -321,14 +352,12 @@ def similar_document_classes(docs: DataFrame, percent: int = PERCENT) -> DataFra
     reps = materialize(known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     wanted = materialize(reps.join(possibly_similar(docs, percent), "node"))
     sets = materialize(node_sets(docs, wanted))
-    edges = None
-    for k in range(PARTITIONS):
-        found = links_within_groups(sets, f"key{k}", percent)
-        edges = found if edges is None else edges.union(found)
-    edges = materialize(edges.distinct())
+    edges = reduce(DataFrame.union, [materialize(links_within_groups(sets, f"key{k}", percent)) for k in range(PARTITIONS)])
     groups = materialize(connected_components(edges))
-    grouped = sets.join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node"))
-    more = materialize(links_between_groups(materialize(grouped.select("node", "shingles", "grp")), percent))
+    named = F.coalesce("component", "node").alias("component")
+    grouped = materialize(sets.join(groups, "node", "left").select("node", "shingles", "key0", named))
+    discard(sets)
+    more = materialize(links_between_components(grouped, percent))
     if more.limit(1).count():
         groups = materialize(connected_components(edges.union(more)))
     named = groups.join(reps, "node").groupBy("component").agg(F.min("doc_id").alias("smallest"))
