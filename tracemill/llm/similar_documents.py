@@ -263,7 +263,7 @@ def smallest_hashes(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def matrix_groups(members: DataFrame) -> DataFrame:
-    """The group (``grp``) of each ``component``, and whether the group is ``mixed``, that is, holds several components.
+    """The group (``grp``) of each ``component``, whether it is ``mixed`` (holds several components), and its number of ``parts``.
 
     Components follow one another in order of a MinHash value, so texts that are almost similar enough to
     be linked share a group and its union of hashes. A large component is a group of its own.
@@ -273,8 +273,8 @@ def matrix_groups(members: DataFrame) -> DataFrame:
         held, nodes, shingles = [], 0, 0
 
         def group() -> pa.RecordBatch:
-            columns = [held, [held[0]] * len(held), [len(held) > 1] * len(held)]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["component", "grp", "mixed"])
+            columns = [held, [held[0]] * len(held), [len(held) > 1] * len(held), [-(-nodes // MATRIX_NODES)] * len(held)]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["component", "grp", "mixed", "parts"])
 
         for batch in batches:
             for component, n, size in zip(*(batch.column(c).to_pylist() for c in ("component", "n", "size")), strict=True):
@@ -288,14 +288,22 @@ def matrix_groups(members: DataFrame) -> DataFrame:
 
     sizes = members.groupBy("component").agg(F.min("key0").alias("key"), F.count("*").alias("n"), F.sum("size").alias("size"))
     ordered = sizes.repartitionByRange("key", "component").sortWithinPartitions("key", "component")
-    return ordered.select("component", "n", "size").mapInArrow(pack, "component long, grp long, mixed boolean")
+    return ordered.select("component", "n", "size").mapInArrow(pack, "component long, grp long, mixed boolean, parts long")
+
+
+def qualifying_nodes(rows: pd.DataFrame) -> pd.DataFrame:
+    """Nodes of one part of a group that share enough hashes with the union of the group ``opened``."""
+    node, first, found = np.unique(np.concatenate(rows["nodes"].to_list()), return_index=True, return_counts=True)
+    need = np.concatenate(rows["needs"].to_list())[first]
+    return pd.DataFrame({"node": node[found >= need], "opened": rows["opened"].iloc[0]})
 
 
 def links_between_components(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(src, dst)`` of components that hold similar nodes.
 
     The token-group matrix holds the union of hashes of each group. Similarity works both ways, so of two
-    groups only one has its nodes looked up in the other.
+    groups only one has its nodes looked up in the other. The nodes of a part of a group that ask for the same
+    hash (``MATRIX_NODES`` or so) travel as one row, so the rows grow with the groups that hold a hash and not with its nodes.
     """
     rows = materialize(smallest_hashes(sets, percent))
     for _ in range(2):  # a partner has to qualify as well, so what is left may shrink further
@@ -308,13 +316,15 @@ def links_between_components(sets: DataFrame, percent: int) -> DataFrame:
         rows = fewer
 
     members = materialize(sets.select("node", "component", "key0", (F.length("shingles") / 8).cast("long").alias("size")).join(able, "node"))
-    members = materialize(members.join(materialize(matrix_groups(members)), "component").select("node", "grp", "mixed"))
-    placed = materialize(rows.join(members, "node").select("token", "node", "grp", "asks", "need"))
+    members = materialize(members.join(materialize(matrix_groups(members)), "component").select("node", "grp", "mixed", F.expr("pmod(xxhash64(node), parts)").alias("part")))
+    placed = materialize(rows.join(members, "node").select("token", "node", "grp", "part", "asks", "need"))
     discard(rows)
     matrix = materialize(placed.select("token", F.col("grp").alias("opened")).distinct())
-    bound = placed.where("asks").join(matrix, "token").where("opened < grp").groupBy("node", "need", "opened").agg(F.count("*").alias("found"))
+    asking = placed.where("asks").groupBy("token", "grp", "part").agg(F.collect_list(F.struct("node", "need")).alias("asking"))
+    met = asking.join(matrix, "token").where("opened < grp").select("grp", "part", "opened", F.col("asking.node").alias("nodes"), F.col("asking.need").alias("needs"))
+    bound = met.groupBy("grp", "part", "opened").applyInPandas(qualifying_nodes, "node long, opened long")
     own = members.where("mixed").select("node", F.col("grp").alias("opened"))
-    opened = materialize(bound.where("found >= need").select("node", "opened").union(own))
+    opened = materialize(bound.union(own))
     discard(placed)
     discard(matrix)
 
