@@ -184,3 +184,23 @@ def test_calls_match_brute_force(spark, small):
         for r in tr.cross_service_calls(spans, traces).collect()
     }
     assert got == _brute_calls(spans.collect(), traces.collect(), DEFAULT_EXCLUDED_SERVICES)
+
+
+def test_own_time_leaves_out_what_children_cover(spark):
+    ms = 1_000
+    spans = spark.createDataFrame(
+        [
+            span(W1, 0, 0, "a", "p1", 0, 100 * ms),
+            span(W1, 0, 1, "b", "p2", 10 * ms, 30 * ms, [("CHILD_OF", "a")]),
+            span(W1, 0, 2, "c", "p2", 30 * ms, 90 * ms, [("CHILD_OF", "a")]),
+            # Covered by c already, without a duration, negative, and before its parent: none of them adds waiting time.
+            span(W1, 0, 3, "d", "p2", 40 * ms, 5 * ms, [("CHILD_OF", "a")]),
+            span(W1, 0, 4, "e", "p2", 0, None, [("CHILD_OF", "a")]),
+            span(W1, 0, 5, "f", "p9", 2 * ms, -4 * ms, [("CHILD_OF", "a")]),
+            span(W1, 0, 6, "g", "p2", 60_000 * ms, 7 * ms, [("CHILD_OF", "b")]),
+        ],
+        SPAN_SCHEMA,
+    )
+    traces = spark.createDataFrame([trace(W1, 0, [("p1", "storefront.ob"), ("p2", "orders")])], TRACE_SCHEMA)
+    got = {(r.timestamp_bucket_s, r.service): (r.span_count, r.total_ms, r.own_ms) for r in tr.service_own_time_minute(spans, traces).collect()}
+    assert got == {(0, "storefront"): (1, 100.0, 10.0), (0, "orders"): (3, 125.0, 125.0), (0, ""): (1, 0.0, 0.0), (60, "orders"): (1, 7.0, 7.0)}

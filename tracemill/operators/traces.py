@@ -254,6 +254,42 @@ def minute_of_micros(us: str | Column) -> Column:
     return ((c - F.pmod(c, F.lit(60_000_000))) / F.lit(1_000_000)).cast("long")
 
 
+def service_own_time_minute(spans: DataFrame, traces: DataFrame, namespace: str = "ob") -> DataFrame:
+    """Traced time per minute and service, in total and without the time spent waiting for called spans.
+
+    What several children cover counts once, and only within their parent. Spans without a start or a
+    duration are left out; negative durations count as 0. Children are summed up in order of their
+    start with a running latest end, so no span's children are collected.
+    """
+    payload = ["window", "trace_pos", "span_pos", "process_id", "start_time_us", "duration_us", "references"]
+    named = named_spans(spans, payload)
+    timed = named.where(F.col("start_time_us").isNotNull() & F.col("duration_us").isNotNull())
+    timed = timed.withColumn("duration_us", F.greatest("duration_us", F.lit(0)))
+    bounds = timed.select(*SPAN_KEY, F.col("start_time_us").alias("start"), (F.col("start_time_us") + F.col("duration_us")).alias("end"))
+
+    parent_key = [*TRACE_KEY, "parent_span_id"]
+    children = bounds.join(span_parent_links(spans, named), SPAN_KEY).select(*parent_key, "start", "end")
+    parents = bounds.select(*TRACE_KEY, F.col("span_id").alias("parent_span_id"), F.col("start").alias("low"), F.col("end").alias("high"))
+    inside = children.join(parents, parent_key).select(
+        *parent_key, F.greatest("start", "low").alias("start"), F.least("end", "high").alias("end")
+    )
+    earlier = Window.partitionBy(*parent_key).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.col("end") - F.greatest("start", F.max("end").over(earlier))
+    waited = inside.where("end > start").withColumn("new", F.greatest(new, F.lit(0))).groupBy(*parent_key).agg(F.sum("new").alias("waited_us"))
+
+    served = _with_services(timed, merged_trace_processes(traces), namespace)
+    own = served.join(waited.withColumnRenamed("parent_span_id", "span_id"), SPAN_KEY, "left")
+    return (
+        own.withColumn("timestamp_bucket_s", minute_of_micros("start_time_us"))
+        .groupBy(*PARTITION, "timestamp_bucket_s", "service")
+        .agg(
+            F.count("*").alias("span_count"),
+            (F.sum("duration_us") / 1000).alias("total_ms"),
+            (F.sum(F.col("duration_us") - F.coalesce("waited_us", F.lit(0))) / 1000).alias("own_ms"),
+        )
+    )
+
+
 EDGE_GROUP = PARTITION + ["timestamp_bucket_s", "caller_service", "callee_service"]
 
 

@@ -61,6 +61,11 @@ def call_edges_by_minute(spark: SparkSession, root: str) -> DataFrame:
     return ops.call_edges_by_minute(calls)
 
 
+def service_own_time_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Time that each service spent itself per minute, without waiting for the calls it made."""
+    return ops.service_own_time_minute(_spans(spark, root), _traces(spark, root))
+
+
 def trace_dedup_summary(spark: SparkSession, root: str) -> DataFrame:
     """Trace and span rows read, unique and removed, per run, day and searched service."""
     return ops.trace_dedup_summary(_traces(spark, root), _spans(spark, root))
