@@ -74,10 +74,10 @@ def write_canonical_traces(assembled: DataFrame, root: str) -> None:
 
 
 def write_request_series(series: DataFrame, path: str) -> None:
-    """One CSV series per dataset with the header ``timestamp,request_count``, in time order."""
+    """A CSV series per dataset with the header ``timestamp,request_count``; a long one has several files, in time order."""
     (
-        series.repartition("dataset")
-        .sortWithinPartitions("epoch_s")
+        series.repartitionByRange("dataset", "epoch_s")
+        .sortWithinPartitions("dataset", "epoch_s")
         .select("dataset", "timestamp", "request_count")
         .write.mode("overwrite")
         .option("header", True)
@@ -87,10 +87,10 @@ def write_request_series(series: DataFrame, path: str) -> None:
 
 
 def write_schedule(schedule: DataFrame, path: str) -> None:
-    """One schedule CSV per dataset: ``t_s,users,req_count,rps_avg`` with ``rps_avg`` printed with six decimals."""
+    """A CSV schedule per dataset: ``t_s,users,req_count,rps_avg`` with six decimals; a long one has several files, in time order."""
     (
-        schedule.repartition("dataset")
-        .sortWithinPartitions("t_s")
+        schedule.repartitionByRange("dataset", "t_s")
+        .sortWithinPartitions("dataset", "t_s")
         .select("dataset", "t_s", "users", "req_count", F.format_string("%.6f", "rps_avg").alias("rps_avg"))
         .write.mode("overwrite")
         .option("header", True)
