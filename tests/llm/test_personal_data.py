@@ -62,6 +62,21 @@ def test_words_that_give_a_value_away(spark):
     assert not any(got[i] for i in range(5, 65))
 
 
+def test_words_are_counted_and_generalised_in_whole_texts(spark):
+    far = " and so on" * 30
+    texts = [f"Bo{far} {i} write to boss@x.org Common {chr(97 + i)}{chr(97 + i)}" for i in range(4)]
+    texts += [f"only BO, not Bob and bo@y.org{far} number {i} of bo" for i in range(2)]
+    texts += [f"Common text{far} number {i}" for i in range(200)]
+    got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()}
+    for i in range(4):
+        assert [(w.start, w.end) for w in got[i].words if w.value == "Bo"] == [(0, 2)]
+        assert got[i].text.startswith(f"[word]{far} {i} ") and "[email]" in got[i].text and "Common" in got[i].text
+    for i in (4, 5):
+        assert [w.value for w in got[i].words] == ["BO", "bo"]
+        assert got[i].text == f"only [word], not Bob and [email]{far} number {i - 4} of [word]"
+    assert all(got[i].words is None and got[i].text == texts[i] for i in range(6, 206))
+
+
 def test_very_long_texts_and_empty_table(spark):
     texts = ["9" * 500_000, "a" * 500_000 + "@", "a@b" + ".c" * 200_000, "+1" + "-" * 500_000, "1.2.3.4 " * 2000]
     got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()}

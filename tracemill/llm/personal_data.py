@@ -1,10 +1,11 @@
-"""Find personal data, and words that give it away.
+"""Find personal data and the words that give it away, and generalise both.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their
-form. Words that keep standing next to the same address or number may reveal it even
-after it has been removed. How strongly they do is measured over the whole corpus
-as the share of the value's information content that the word carries (pointwise mutual
-information over information content); words above a threshold are marked as well.
+form. Words that keep occurring in the same documents as an address or number may reveal
+it even after it has been removed. How strongly they do is measured over all texts of the
+corpus as the share of the value's information content that the word carries (pointwise
+mutual information over information content). Words above a threshold are marked wherever
+they occur, and the text is returned with values and such words replaced by their kind.
 """
 
 from __future__ import annotations
@@ -26,11 +27,12 @@ KINDS = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", "+"),
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_WORD = r"(?<=\P{L})\p{L}{4,}+(?=\P{L})"
+#: What words consist of, as part of a character class.
+_LETTERS = r"\p{L}\p{M}"
 
-#: Share of a value's information that a word has to carry, and the different places that have to show it.
+#: Share of a value's information that a word has to carry, and the different texts that have to show it.
 DISCLOSURE = 0.8
-PLACES = 3
+TEXTS = 3
 
 
 def _valid(kind: str, span: Column) -> Column:
@@ -44,71 +46,111 @@ def _valid(kind: str, span: Column) -> Column:
 
 
 def find_by_form(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and an array of spans for each of the four kinds (null if there are none)."""
-    hits = docs.select("doc_id", "text", *(found(F.col("text"), p, hint).alias(k) for k, (p, hint) in KINDS.items()))
-    spans = [located(F.col("text"), F.col(k), p).alias(k) for k, (p, _) in KINDS.items()]
-    placed = hits.select("doc_id", F.xxhash64("text").alias("text_hash"), *spans)
-    return placed.select("doc_id", "text_hash", *(F.filter(k, partial(_valid, k)).alias(k) for k in KINDS))
+    """``docs`` with an array of spans for each of the four kinds (null if there are none)."""
+    text, names = F.col("text"), docs.columns
+    hits = docs.select("*", *(found(text, p, hint).alias(k) for k, (p, hint) in KINDS.items()))
+    placed = hits.select(*names, *(located(text, F.col(k), p).alias(k) for k, (p, _) in KINDS.items()))
+    return placed.select(*names, *(F.filter(k, partial(_valid, k)).alias(k) for k in KINDS))
 
 
-def revealing_words(places: DataFrame, disclosure: float = DISCLOSURE, least: int = PLACES) -> DataFrame:
-    """Pairs ``(value, word)`` in which the word gives the value away.
+def _joined(spans: dict[str, Column]) -> Column:
+    """The spans of all kinds in one array: ``start``, ``end``, ``kind`` and ``value``."""
+    none = F.array().cast("array<struct<start: int, end: int, kind: string, value: string>>")
 
-    ``places`` has one row per word next to a value: ``value``, ``place`` (a hash of the surrounding text, so that
-    copies count once) and ``word``. With N places in all, a word carries
-    log(N * n(value, word) / (n(value) * n(word))) of the value's log(N / n(value)).
+    def named(kind: str, column: Column) -> Column:
+        return F.transform(column, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value")))
+
+    return F.flatten(F.array(*(F.coalesce(named(k, c), none) for k, c in spans.items())))
+
+
+def without_addresses(text: Column) -> Column:
+    """The text with e-mail addresses overwritten by blanks, so that all words outside them keep their places."""
+    pattern, hint = KINDS["email"]
+    hits = found(text, pattern, hint)
+    blank = lambda gap, hit: F.concat(gap, F.repeat(F.lit(" "), F.coalesce(F.length(hit), F.lit(0))))
+    return F.when(F.size(hits) > 0, F.array_join(F.zip_with(F.split(text, pattern, -1), hits, blank), "")).otherwise(text)
+
+
+def distinct_words(plain: Column) -> Column:
+    """Different words of a text, as they are written."""
+    return F.array_remove(F.array_distinct(F.split(plain, f"[^{_LETTERS}]+")), "")
+
+
+def _lower_words(text: Column) -> Column:
+    return F.array_distinct(F.transform(distinct_words(without_addresses(text)), lambda w: F.lower(w)))
+
+
+def revealing_words(docs: DataFrame, disclosure: float = DISCLOSURE, least: int = TEXTS) -> DataFrame:
+    """Every ``word`` (in lower case) that gives some value away.
+
+    Counted are the different texts that hold a value, a word, or both; copies count once, and words inside
+    an e-mail address do not count. With N texts in all, a word carries log(N * n(value, word) / (n(value) * n(word)))
+    of the value's log(N / n(value)). At least ``least`` texts have to hold both.
     """
-    near = materialize(places.distinct())
-    total = near.agg(F.count_distinct("value", "place")).first()[0]
-    both = near.groupBy("value", "word").agg(F.count("*").alias("together")).where(F.col("together") >= least)
-    of_value = near.select("value", "place").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    of_word = near.groupBy("word").agg(F.count("*").alias("n_word"))
+    texts = docs.where("text != ''").select("text", F.xxhash64("text").alias("text_hash"))
+    values = F.array_distinct(F.transform(_joined({k: F.col(k) for k in KINDS}), lambda s: F.sha2(s["value"], 256)))
+    holders = find_by_form(texts).select("text_hash", "text", values.alias("values")).where(F.size("values") > 0)
+    holders = materialize(holders.select("text_hash", "values", _lower_words(F.col("text")).alias("words")).dropDuplicates(["text_hash"]))
+    held = holders.select("text_hash", F.explode("values").alias("value"))
+    repeated = materialize(held.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= least))
+    pairs = holders.select("words", F.explode("values").alias("value")).join(repeated, "value").select("value", "n_value", F.explode("words").alias("word"))
+    both = materialize(pairs.groupBy("value", "n_value", "word").agg(F.count("*").alias("together")).where(F.col("together") >= least))
+
+    total = texts.agg(F.count_distinct("text_hash")).first()[0]
+    once = texts.dropDuplicates(["text_hash"]).select(F.explode(_lower_words(F.col("text"))).alias("word"))
+    of_word = once.groupBy("word").agg(F.count("*").alias("n_word")).where(F.col("n_word") >= least)
     shared = F.log(total * F.col("together") / (F.col("n_value") * F.col("n_word")))
-    known = both.join(of_value, "value").join(of_word, "word")
-    return known.where(shared >= disclosure * F.log(F.lit(total) / F.col("n_value"))).where(F.col("n_value") < total).select("value", "word")
+    telling = both.join(of_word, "word").where(shared >= disclosure * F.log(F.lit(total) / F.col("n_value"))).where(F.col("n_value") < total)
+    return telling.select("word").distinct()
+
+
+def _generalised(text: Column, spans: Column) -> Column:
+    """The text with each of the ``spans``, which are in order, replaced by its kind in brackets; overlapping ones by the first one's."""
+
+    def add(done: Column, s: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
+        longer = F.concat(done["text"], gap, F.lit("["), s["kind"], F.lit("]"))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] < done["at"], done["text"]).otherwise(longer).alias("text"))
+
+    def end(done: Column) -> Column:
+        return F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
+
+    return F.when(F.size(spans) > 0, F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add, end)).otherwise(text)
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
-    """Every document's spans of each kind and ``words``: spans of words that give away a value near them.
+    """Every document's spans of each kind, ``words``: spans of words that give a value away, and the generalised ``text``.
 
     Returns ``doc_id``, one array of spans (``start``, ``end``, ``value`` and the text around it) per kind, null if
-    empty, and ``words`` likewise. Positions count code points. Null and empty texts have no spans; rows with the
-    same id and text get the same spans and are all kept. The time for one text grows with the square of its
-    matches, not of its length.
+    empty, ``words`` likewise, and ``text`` with all of them replaced by ``[email]``, ``[ip]``, ``[card]``, ``[phone]`` or
+    ``[word]``. A word that gives away any value of the corpus is marked in every document, wherever it stands outside
+    an e-mail address. Positions count code points. Null and empty texts have no spans; rows with the
+    same id and text get the same spans and are all kept. The time for one text grows with its
+    length times its matches.
     """
-    forms = materialize(find_by_form(docs))
-    every = F.flatten(F.array(*(F.coalesce(k, F.array().cast(forms.schema[k].dataType)) for k in KINDS)))
-    values = forms.where(F.size(every) > 0).select("doc_id", "text_hash", F.explode(every).alias("span"))
-    around = values.select(
-        "doc_id", "text_hash", F.sha2("span.value", 256).alias("value"), F.xxhash64("span.before", "span.after").alias("place"),
-        F.explode(
-            F.array(
-                F.struct(F.col("span.before").alias("text"), (F.col("span.start") - F.length("span.before")).alias("at")),
-                F.struct(F.col("span.after").alias("text"), F.col("span.end").alias("at")),
-            )
-        ).alias("side"),
-    )
-    hits = around.withColumn("hits", found(F.col("side.text"), _WORD))
-    placed = hits.withColumn("word", F.explode(located(F.col("side.text"), F.col("hits"), _WORD)))
-    near = materialize(
-        placed.select(
-            "doc_id", "text_hash", "value", "place", F.lower("word.value").alias("word"),
-            (F.col("side.at") + F.col("word.start")).alias("start"), (F.col("side.at") + F.col("word.end")).alias("end"),
-        )
-    )
-    telling = materialize(revealing_words(near.select("value", "place", "word"), disclosure))
-    told = near.join(telling, ["value", "word"]).groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text"))
-    words = told.agg(F.array_sort(F.collect_set(F.struct("start", "end", F.col("word").alias("value")))).alias("words"))
-    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_text"))
-    return forms.join(words, same, "left").select("doc_id", *KINDS, "words")
+    docs = docs.select("doc_id", "text")
+    telling = materialize(revealing_words(docs, disclosure))
+    words = docs.select(F.col("doc_id").alias("of_id"), F.xxhash64("text").alias("of_text"), F.explode(_lower_words(F.col("text"))).alias("word"))
+    told = materialize(words.join(telling, "word").groupBy("of_id", "of_text").agg(F.collect_set("word").alias("telling")))
+    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_text"))
+    joined = docs.join(told, same, "left").select("doc_id", "text", "telling")
+
+    plain = F.when(F.col("telling").isNotNull(), without_addresses(F.col("text")))
+    written = F.filter(distinct_words(F.col("plain")), lambda w: F.array_contains("telling", F.lower(w)))
+    pattern = F.concat(F.lit(f"(?<![{_LETTERS}])(?:"), F.array_join(written, "|"), F.lit(f")(?![{_LETTERS}])"))
+    sought = joined.withColumn("plain", plain).withColumn("pattern", pattern)
+    hits = sought.withColumn("hits", found(F.col("plain"), F.col("pattern")))
+    marked = find_by_form(hits.select("doc_id", "text", located(F.col("plain"), F.col("hits"), F.col("pattern")).alias("words")))
+    every = F.array_sort(_joined({k: F.col(k) for k in KINDS} | {"word": F.col("words")}))
+    return marked.withColumn("every", every).select("doc_id", *KINDS, "words", _generalised(F.col("text"), F.col("every")).alias("text"))
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Personal data in every stored document: counts by kind, a digest of the spans found by form, and all spans."""
+    """Personal data in every stored document: counts by kind, a digest of the spans found by form, all spans, and the generalised text."""
     spans = find_personal_data(read_table(spark, root, "documents"))
     by_form = reduce(F.concat, [labels(k, F.col(k)) for k in KINDS])
     counts = [F.coalesce(F.size(k), F.lit(0)).cast("long").alias(f"n_{k}") for k in KINDS]
     return spans.select(
         "doc_id", *counts, F.sha2(F.array_join(by_form, ","), 256).alias("base_sha256"),
-        F.array_join(F.concat(by_form, labels("word", F.col("words"))), ",").alias("spans"),
+        F.array_join(F.concat(by_form, labels("word", F.col("words"))), ",").alias("spans"), "text",
     )

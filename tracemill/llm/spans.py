@@ -10,13 +10,13 @@ SPAN = "struct<start: int, end: int, value: string, before: string, after: strin
 CONTEXT = 80
 
 
-def found(text: Column, pattern: str, hint: str | None = None) -> Column:
+def found(text: Column, pattern: str | Column, hint: str | None = None) -> Column:
     """All matches, leftmost first and without overlap; texts that lack ``hint`` are not searched."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return F.when(text.contains(hint), hits) if hint else hits
 
 
-def located(text: Column, hits: Column, pattern: str) -> Column:
+def located(text: Column, hits: Column, pattern: str | Column) -> Column:
     """Each of the ``hits`` (see ``found``) with its start and end in code points and the text around it.
 
     The text between matches comes from a split at the same pattern, so a match starts where
