@@ -11,10 +11,10 @@ def plain(rows):
     seen, cover = set(), {}
     for i, text in sorted((r for r in rows if r[1] is not None), key=lambda r: r[0]):
         lines = [(k, " ".join(x.split())) for k, x in enumerate(text.split("\n")) if x.strip()]
-        for a, b, c in zip(lines, lines[1:], lines[2:], strict=False):
-            key = (a[1], b[1], c[1])
+        for window in [lines[k : k + 3] for k in range(max(len(lines) - 2, min(len(lines), 1)))]:
+            key = tuple(line for _, line in window)
             if key in seen:
-                cover.setdefault(i, set()).update(range(a[0], c[0] + 1))
+                cover.setdefault(i, set()).update(range(window[0][0], window[-1][0] + 1))
             seen.add(key)
     out = {}
     for i, text in rows:
@@ -31,6 +31,12 @@ def test_matches_plain_python(spark):
     assert got == plain(rows)
 
 
+def test_copies_of_short_texts_go(spark):
+    rows = [(1, "one line"), (2, "one line"), (3, "two\n\nlines"), (4, " two\nlines"), (5, "two"), (6, "two\nlines\nmore"), (7, "\n"), (8, "\n")]
+    got = {r.doc_id: (r.text, r.n_removed_lines) for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: (text, 0) for i, text in rows} | {2: (None, 1), 4: (None, 2)}
+
+
 def test_odd_tables(spark):
     text = "x\ny\nz"
     rows = [(1, text, 5), (1, text, 6), (None, "q\nr\ns\nt", 7), (2, "w\n" + text, 8), (None, "q\nr\ns\nt", 9)]

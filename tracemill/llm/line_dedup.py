@@ -1,4 +1,4 @@
-"""Remove passages of three or more lines that occur earlier in the corpus."""
+"""Remove passages of three or more lines, and whole shorter texts, that occur earlier in the corpus."""
 
 from __future__ import annotations
 
@@ -18,19 +18,19 @@ def line_windows(docs: DataFrame) -> DataFrame:
     """Every window of three consecutive lines: its document, first and last line number, and two independent hashes.
 
     Lines are compared without the white space around them; blank lines are passed over,
-    so a window may span them.
+    so a window may span them. A text of one or two lines has a single window with all of them.
     """
     lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.trim(F.regexp_replace(x, r"\s+", " ")).alias("line")))
     filled = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.filter(lines, lambda x: x["line"] != "").alias("lines"))
-    enough = filled.where(F.size("lines") >= WINDOW_LINES)
-    begins = F.sequence(F.lit(1), F.size("lines") - (WINDOW_LINES - 1))
+    enough = filled.where(F.size("lines") > 0)
+    begins = F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW_LINES, F.lit(0)))
 
     def window(i):
-        held = [F.element_at("lines", i + k) for k in range(WINDOW_LINES)]
+        held = [F.get("lines", i + k) for k in range(WINDOW_LINES)]
         text = [x["line"] for x in held]
         return F.struct(
             held[0]["at"].alias("first_line"),
-            held[-1]["at"].alias("last_line"),
+            F.coalesce(*(x["at"] for x in reversed(held))).alias("last_line"),
             F.xxhash64(*text).alias("hash"),
             F.xxhash64(F.lit("again"), *text).alias("check"),
         )
@@ -65,9 +65,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A text of which nothing is left becomes null. At least one copy of every line stays
     in the corpus. Rows with the same id and text are one document that was read twice:
-    they are treated alike and all kept. Null and empty texts, and texts of fewer than
-    three lines with a word, stay as they are. The spans grow with the corpus, so they
-    are never broadcast: the plan is the same at every size.
+    they are treated alike and all kept. Null and blank texts stay as they are. A text of
+    one or two lines goes if an earlier text consists of the same lines. The spans grow with
+    the corpus, so they are never broadcast: the plan is the same at every size.
     """
     spans = materialize(repeated_passages(docs)).toDF("span_id", "span_text", "spans")
     docs = docs.drop("spans", "n_removed_lines")
