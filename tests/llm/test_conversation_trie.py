@@ -34,6 +34,8 @@ def test_matches_trie_built_by_prefix(spark):
     rng = random.Random(2)
     rows = [(c, turn, rng.choice("ua"), rng.choice(["yes", "no then", ""])) for c in range(1, 120) for turn in range(rng.randrange(6))]
     rows += [(c, turn, "u", "a common opening") for c in range(200, 300) for turn in range(2)]
+    rows += [(400, turn, "u", f"turn {turn} of a long conversation") for turn in range(60)]
+    rows += [(c, turn, "u", f"turn {turn} of a repeated one") for c in (500, 501) for turn in range(9)]
     rng.shuffle(rows)
     got = prefix_trie(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
     assert sorted(map(tuple, got), key=str) == plain(rows)

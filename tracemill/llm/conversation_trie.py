@@ -77,6 +77,20 @@ def sequence_ends(paths: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_digests, f"conv_id {kind}, n long, ends string")
 
 
+def own_turns(ended: DataFrame) -> DataFrame:
+    """``ended`` with ``shared``: the number of first turns that another sequence has too. The turns after these are its own."""
+    prefixes = ended.select("conv_id", F.posexplode("keys").alias("at", "key"))
+    seen = prefixes.groupBy("key").agg(F.count("*").alias("n"), F.min("conv_id").alias("conv_id"), F.min("at").alias("at"))
+    first = seen.where("n = 1").groupBy("conv_id").agg(F.min("at").alias("own"))
+    return ended.join(first, "conv_id", "left").withColumn("shared", F.coalesce("own", F.size("keys"))).drop("own")
+
+
+def _saved(after):
+    """Words of all turns after the first ``after`` ones, saved once for each further copy of the conversation."""
+    held = F.aggregate(F.slice("words", after + 1, F.size("words")), F.lit(0).cast("long"), lambda total, w: total + w)
+    return F.when(F.col("n") > 1, (F.col("n") - 1) * held).otherwise(0)
+
+
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """One row per node of the trie of all conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -88,34 +102,62 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
 
     Turns follow one another by ``turn``, nulls first and ties by role and text; null roles and texts are
     empty, and rows without a ``conv_id`` are left out. ``conversations`` may name further conversations, which have no turns and
-    end at the root. Without any conversation there is no node. One small job runs for each level of depth.
+    end at the root. Without any conversation there is no node.
+
+    Turns at the end that no other sequence shares are stripped all at once. One small job runs for each level above them,
+    so a conversation of hundreds of turns costs no more than a short one unless another follows it that far.
     """
     paths = materialize(conversation_paths(turns, conversations))
-    ended = sequence_ends(paths).join(paths, "conv_id").withColumn("depth", F.size("keys"))
-    ended = materialize(ended.sortWithinPartitions("depth"))
+    ended = materialize(sequence_ends(paths).join(paths, "conv_id"))
     discard(paths)
-    deepest = ended.agg(F.max("depth")).first()[0] or 0
-    none = F.lit(0).cast("long")
-    levels: list[DataFrame] = []
-    for depth in range(deepest, -1, -1):
-        found = ended.where(F.col("depth") == depth).select(
-            "keys", "words", "conv_id", "n", none.alias("children"), none.alias("leaves"), none.alias("saved"), "ends"
+    ended = materialize(own_turns(ended).sortWithinPartitions("shared"))
+    nothing, root = F.sha2(F.lit(""), 256), F.unhex(F.lit(""))
+    zero = F.lit(0).cast("long")
+
+    own = ended.where(F.size("keys") > F.col("shared")).withColumn("at", F.explode(F.sequence("shared", F.size("keys") - 1)))
+    deepest = F.col("at") == F.size("keys") - 1
+    levels = [
+        own.select(
+            F.get("keys", "at").alias("key"),
+            F.coalesce(F.get("keys", F.col("at") - 1), root).alias("parent"),
+            "conv_id",
+            (F.col("at") + 1).cast("long").alias("depth"),
+            F.col("n").alias("n_convs"),
+            F.when(deepest, 0).otherwise(1).cast("long").alias("n_children"),
+            F.lit(1).cast("long").alias("n_leaves"),
+            _saved(F.col("at")).alias("saved_tokens"),
+            F.when(deepest, F.col("ends")).otherwise(nothing).alias("ends_sha256"),
         )
-        if levels:
-            found = found.unionByName(
-                levels[-1].select(
-                    F.slice("keys", 1, depth).alias("keys"),
-                    F.slice("words", 1, depth).alias("words"),
+    ]
+    goes_on = F.when(F.size("keys") > F.col("shared"), 1).otherwise(0).cast("long")
+    stripped = ended.select(
+        F.slice("keys", F.lit(1), F.col("shared")).alias("keys"),
+        F.slice("words", F.lit(1), F.col("shared")).alias("words"),
+        "conv_id",
+        "n",
+        goes_on.alias("children"),
+        goes_on.alias("leaves"),
+        _saved(F.col("shared")).alias("saved"),
+        F.when(goes_on == 0, F.col("ends")).alias("ends"),
+        "shared",
+    )
+    surviving = None
+    for depth in range(ended.agg(F.max("shared")).first()[0] or 0, -1, -1):
+        found = stripped.where(F.col("shared") == depth).drop("shared")
+        if surviving is not None:
+            found = found.union(
+                surviving.select(
+                    F.slice("keys", 1, depth),
+                    F.slice("words", 1, depth),
                     "conv_id",
-                    F.col("n_convs").alias("n"),
-                    F.lit(1).cast("long").alias("children"),
-                    F.col("n_leaves").alias("leaves"),
-                    F.col("saved_tokens").alias("saved"),
-                    F.lit(None).cast("string").alias("ends"),
+                    "n_convs",
+                    F.lit(1).cast("long"),
+                    "n_leaves",
+                    "saved_tokens",
+                    F.lit(None).cast("string"),
                 )
             )
-        last = F.coalesce(F.get("keys", F.lit(depth - 1)), F.unhex(F.lit(""))) if depth else F.unhex(F.lit(""))
-        nodes = found.groupBy(last.alias("key")).agg(
+        nodes = found.groupBy((F.get("keys", F.lit(depth - 1)) if depth else root).alias("key")).agg(
             F.min("conv_id").alias("conv_id"),
             F.sum("n").alias("n_convs"),
             F.sum("children").alias("n_children"),
@@ -125,27 +167,24 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
             F.first("keys").alias("keys"),
             F.first("words").alias("words"),
         )
-        own = (F.col("n_convs") - 1) * F.get("words", F.lit(depth - 1)) if depth else none
-        parent = F.get("keys", F.lit(depth - 2)) if depth > 1 else F.unhex(F.lit("" if depth else None))
-        levels.append(
-            materialize(
-                nodes.select(
-                    "key",
-                    parent.alias("parent"),
-                    "conv_id",
-                    F.lit(depth).cast("long").alias("depth"),
-                    "n_convs",
-                    "n_children",
-                    "n_leaves",
-                    (F.col("saved") + own).alias("saved_tokens"),
-                    F.coalesce("ends", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
-                    "keys",
-                    "words",
-                )
+        saved = (F.col("n_convs") - 1) * F.get("words", F.lit(depth - 1)) if depth else zero
+        surviving = materialize(
+            nodes.select(
+                "key",
+                (F.get("keys", F.lit(depth - 2)) if depth > 1 else F.unhex(F.lit("" if depth else None))).alias("parent"),
+                "conv_id",
+                F.lit(depth).cast("long").alias("depth"),
+                "n_convs",
+                "n_children",
+                "n_leaves",
+                (F.col("saved") + saved).alias("saved_tokens"),
+                F.coalesce("ends", nothing).alias("ends_sha256"),
+                "keys",
+                "words",
             )
         )
-    discard(ended)
-    trie = reduce(DataFrame.union, levels).drop("keys", "words")
+        levels.append(surviving.drop("keys", "words"))
+    trie = reduce(DataFrame.union, levels)
     parents = trie.select(F.col("key").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     return trie.join(parents, "parent", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
