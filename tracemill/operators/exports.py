@@ -201,26 +201,27 @@ def select_time_range(raw: DataFrame, start_s: float, end_s: float) -> DataFrame
 
 def increment_windows(
     runs: DataFrame,
-    now_s: float,
+    now_s: float | Column,
     cursors: DataFrame | None = None,
     lag_s: int = 120,
     overlap_s: int = 60,
     bootstrap_s: int = 600,
     align_s: int = 60,
 ) -> DataFrame:
-    """Per run: the next load window ``[start, end]`` on the ``align_s`` grid; runs with ``start >= end`` drop."""
-    end = (int(now_s - lag_s) // align_s) * align_s
-    r = runs.select("run_id").distinct()
+    """Per run: the next load window ``[start, end]`` on the ``align_s`` grid; runs with ``start >= end`` drop.
+
+    ``now_s`` is the clock, or a column of ``runs`` where runs are replayed with clocks of their own.
+    """
+    now = now_s if isinstance(now_s, Column) else F.lit(float(now_s))
+    r = runs.select("run_id", (F.floor((now - lag_s) / align_s) * align_s).alias("window_end_s")).distinct()
     if cursors is not None:
         r = r.join(cursors.select("run_id", "last_end_s"), "run_id", "left")
     else:
         r = r.withColumn("last_end_s", F.lit(None).cast("long"))
-    raw_start = F.when(F.col("last_end_s").isNotNull(), F.col("last_end_s") - overlap_s).otherwise(F.lit(end - bootstrap_s))
+    raw_start = F.coalesce(F.col("last_end_s") - overlap_s, F.col("window_end_s") - bootstrap_s)
     start = F.greatest(F.floor(raw_start / align_s) * align_s, F.lit(0))
-    w = r.select("run_id", start.cast("long").alias("window_start_s"), F.lit(end).cast("long").alias("window_end_s"))
-    if end <= 0:
-        return w.where(F.lit(False))
-    return w.where(F.col("window_start_s") < F.col("window_end_s"))
+    w = r.select("run_id", start.cast("long").alias("window_start_s"), F.col("window_end_s").cast("long"))
+    return w.where((F.col("window_end_s") > 0) & (F.col("window_start_s") < F.col("window_end_s")))
 
 
 def stable_metric_increment(raw: DataFrame, windows: DataFrame) -> DataFrame:
