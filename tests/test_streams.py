@@ -4,11 +4,14 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tracemill.operators import metric_exports as mx
 from tracemill.operators import traffic as tf
+from tracemill.plans.prepare import prepare
 from tracemill.streaming import jobs
+from tracemill.streaming import minute_tables as mt
 from tracemill.sources.tables import read_table
 
 
@@ -87,23 +90,34 @@ def test_span_stream_emits_each_key_once(spark, small):
     assert _rows(got.select(*keys)) == _rows(want)
 
 
-def test_minute_tables_stream_equals_batch(spark, small):
-    from tracemill.plans.prepare import prepare
-
-    files = read_table(spark, small, "metric_files")
+def test_minute_tables_follow_late_traces(spark, small, monkeypatch):
+    """Metrics land first, traces later and in parts, and a refresh stops half way: the tables end up as the batch job's."""
+    files, spans, traces = (read_table(spark, small, name) for name in ("metric_files", "span_exports", "trace_exports"))
     runs = read_table(spark, small, "runs")
-    spans = read_table(spark, small, "span_exports")
-    traces = read_table(spark, small, "trace_exports")
-    inbox = tempfile.mkdtemp(prefix="inbox-")
+    inboxes = [tempfile.mkdtemp(prefix="inbox-") for _ in range(3)]
     state = tempfile.mkdtemp(prefix="state-")
-    parts = _split(files, "window", 2)
-    _land(parts[-1], inbox, "later")
-    jobs.stream_minute_tables(spark, inbox, runs, spans, traces, state)
-    _land(parts[0], inbox, "earlier")
-    features, edges = jobs.stream_minute_tables(spark, inbox, runs, spans, traces, state)
+    early, late = _split(files, "window", 2)[:2]
+    _land(late, inboxes[0], "later-windows-first")
+    features, edges = mt.follow_minute_tables(spark, *inboxes, runs, state)
+    assert features.count() > 0 and edges.count() == 0
+
+    _land(early, inboxes[0], "earlier-windows")
+    _land(traces, inboxes[2], "traces")
+    first, *rest = _split(spans, "day", 2)
+    _land(first, inboxes[1], "first-day")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(mt, "prepare_frames", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            mt.follow_minute_tables(spark, *inboxes, runs, state)
+    mt.follow_minute_tables(spark, *inboxes, runs, state)
+
+    for i, part in enumerate(rest):
+        _land(part, inboxes[1], f"late-spans-{i}")
+    features, edges = mt.follow_minute_tables(spark, *inboxes, runs, state)
     p = prepare(spark, small)
     assert _rounded(features) == _rounded(p.features)
     assert _rounded(edges) == _rounded(p.edge_table)
+    assert mt.refresh(spark, runs, state) == []
 
 
 def test_request_rate_stream_recomputes_late_steps(spark, small):

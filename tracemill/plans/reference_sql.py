@@ -68,9 +68,15 @@ CHECKED_JOBS = (
 # Streams whose final result equals a batch job share that job's statement.
 SAME_AS_BATCH = {
     "stream_metric_samples": "dedup_metric_samples",
-    "stream_minute_tables": "service_minute_features",
 }
 
 
+# Results that hold the rows of several tables, told apart by ``table_name``.
+SEVERAL_TABLES = {"stream_minute_tables": ("service_minute_features", "service_call_edge_minute")}
+
+
 def reference_sql(name: str) -> str:
+    if name in SEVERAL_TABLES:
+        parts = (f"SELECT *, '{part}' AS table_name FROM (\n{reference_sql(part).rstrip().rstrip(';')}\n)" for part in SEVERAL_TABLES[name])
+        return "\nUNION ALL BY NAME\n".join(parts)
     return (HERE / f"{SAME_AS_BATCH.get(name, name)}.sql").read_text()

@@ -91,6 +91,13 @@ def discard(table: DataFrame) -> None:
         files.delete(location, True)
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path`` with exactly these columns, or an empty one if nothing has been written there yet."""
+    files, location = _file_system(spark, path)
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*empty.columns) if files.exists(location) else empty
+
+
 def read_run_tables(spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
     """A written run table (``service_minute_features``, ``service_call_edge_minute``, ...) below ``root``.
 

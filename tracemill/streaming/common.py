@@ -43,6 +43,22 @@ def job_location(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/v{STATE_VERSION}/{key}"
 
 
+def as_glob(path: str) -> str:
+    """A glob that matches exactly ``path``.
+
+    The file stream source takes a folder or a glob; written as a glob, a
+    table that is a single Parquet file streams as well as a folder of parts.
+    """
+    p = path.rstrip("/")
+    return p[:-1] + "[" + p[-1] + "]"
+
+
+def file_stream(spark: SparkSession, path: str, max_files: int, schema: str | None = None) -> DataFrame:
+    """The Parquet files that land at ``path``; without a ``schema``, a file has to be there already."""
+    known = schema or spark.read.parquet(path).schema
+    return spark.readStream.schema(known).option("maxFilesPerTrigger", max_files).parquet(as_glob(path))
+
+
 def run_available(
     stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None], name: str | None = None
 ) -> None:

@@ -21,22 +21,7 @@ from ..operators import runs as rn
 from ..operators import service_metrics as sm
 from ..operators import timeseries as ts
 from ..operators import traffic as tf
-from .common import read_if_present, run_available, write_batch
-
-
-def as_glob(path: str) -> str:
-    """A glob that matches exactly ``path``.
-
-    The file stream source takes a folder or a glob; written as a glob, a
-    table that is a single Parquet file streams as well as a folder of parts.
-    """
-    p = path.rstrip("/")
-    return p[:-1] + "[" + p[-1] + "]"
-
-
-def _stream(spark: SparkSession, path: str, max_files: int) -> DataFrame:
-    schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(as_glob(path))
+from .common import file_stream, read_if_present, run_available, write_batch
 
 
 def read_partitions(
@@ -88,7 +73,7 @@ def stream_log_request_counts(spark: SparkSession, lines_path: str, location: st
         counts = parsed.groupBy(F.col("source").alias("dataset"), "epoch_s").agg(F.count(F.lit(1)).alias("request_count"))
         write_batch(counts, partials, batch_id)
 
-    run_available(_stream(spark, lines_path, max_files), f"{location}/checkpoint", process)
+    run_available(file_stream(spark, lines_path, max_files), f"{location}/checkpoint", process)
     done = read_if_present(spark, partials)
     if done is None:
         schema = "dataset string, epoch_s bigint, request_count bigint"
@@ -120,7 +105,7 @@ def stream_run_events(spark: SparkSession, events_path: str, location: str, max_
     checkpointed state; the Parquet file sink commits each batch exactly once.
     """
     out = f"{location}/events"
-    stream = _stream(spark, events_path, max_files).select(*EVENT_COLUMNS).dropDuplicates()
+    stream = file_stream(spark, events_path, max_files).select(*EVENT_COLUMNS).dropDuplicates()
     stream = stream.withColumn("event_time", F.timestamp_micros(utc_text_to_micros("utc")))
     q = (
         stream.writeStream.format("parquet")
@@ -160,7 +145,7 @@ def stream_span_dedup(spark: SparkSession, spans_path: str, location: str, max_f
             first = first.join(seen, SPAN_KEY, "left_anti")
         write_batch(first, emitted, batch_id, ["run_id", "day", "searched_service"])
 
-    run_available(_stream(spark, spans_path, max_files), f"{location}/checkpoint", process)
+    run_available(file_stream(spark, spans_path, max_files), f"{location}/checkpoint", process)
     cols = SPAN_KEY + ["window", "process_id", "start_time_us", "duration_us"]
     source = spark.read.parquet(spans_path).schema
     parts = ["run_id", "day", "searched_service"]
@@ -212,7 +197,7 @@ def stream_metric_samples(spark: SparkSession, files_path: str, location: str, m
             .parquet(result)
         )
 
-    run_available(_stream(spark, files_path, max_files), f"{location}/checkpoint", process)
+    run_available(file_stream(spark, files_path, max_files), f"{location}/checkpoint", process)
     try:
         done = spark.read.schema(METRIC_RESULT).parquet(result)
     except AnalysisException:
@@ -274,68 +259,9 @@ def stream_service_in_rps(
             .parquet(result)
         )
 
-    run_available(_stream(spark, samples_path, max_files), f"{location}/checkpoint", process)
+    run_available(file_stream(spark, samples_path, max_files), f"{location}/checkpoint", process)
     try:
         done = spark.read.schema(RATE_RESULT).parquet(result)
     except AnalysisException:
         return spark.createDataFrame([], RATE_RESULT).select("run_id", "t_s", "service", "value")
     return done.select("run_id", "t_s", "service", "value")
-
-
-# ---------------------------------------------------------------- feature and edge tables
-
-STAGE_KEYS = ["run_id", "day"]
-
-
-def stream_minute_tables(
-    spark: SparkSession,
-    files_path: str,
-    runs: DataFrame,
-    spans: DataFrame,
-    traces: DataFrame,
-    location: str,
-    max_files: int = 1,
-) -> tuple[DataFrame, DataFrame]:
-    """Keep the feature and edge tables current as metric windows land.
-
-    Per batch, the metric files are stored and, for every run and export day
-    the batch touches, the day's staged rows are rebuilt from everything stored
-    for it: the trimmed pivot with its dependency features, and the trimmed
-    call edges of that day. Only those partitions are overwritten. The
-    cross-day steps -- earliest day wins, the run-wide service index, calendar
-    and scenario columns -- are applied when the tables are read, because a
-    new service shifts every later index. Returns (features, edges).
-    """
-    from ..operators import features as feat
-    from ..plans.prepare import prepare_frames
-
-    store = f"{location}/metric_files"
-    staged_features = f"{location}/staged_features"
-    staged_edges = f"{location}/staged_edges"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store, batch_id, STAGE_KEYS)
-        touched = batch.select(*STAGE_KEYS).distinct()
-        files = read_partitions(spark, store, batch.schema, touched, batch_id)
-        p = prepare_frames(
-            runs,
-            files,
-            spans.join(touched, STAGE_KEYS, "left_semi"),
-            traces.join(touched, STAGE_KEYS, "left_semi"),
-        )
-        for df, path in ((p.features_before_dedup, staged_features), (p.edges_trimmed, staged_edges)):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*STAGE_KEYS).parquet(path)
-
-    run_available(_stream(spark, files_path, max_files), f"{location}/checkpoint", process)
-    catalog = rn.run_catalog(runs)
-    before = read_if_present(spark, staged_features)
-    edges = read_if_present(spark, staged_edges)
-    if before is None or edges is None:
-        p = prepare_frames(runs, spark.read.parquet(files_path).limit(0), spans.limit(0), traces.limit(0))
-        return p.features, p.edge_table
-    before = before.withColumn("day", F.col("day").cast("string")).withColumn("run_id", F.col("run_id").cast("string"))
-    edges = edges.withColumn("day", F.col("day").cast("string")).withColumn("run_id", F.col("run_id").cast("string"))
-    index = feat.service_index(before)
-    features = feat.service_minute_features(before, catalog, index)
-    kept = feat.edges_with_feature_days(edges, before)
-    return features, feat.service_call_edge_minute(kept, catalog, index)

@@ -12,21 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.exports import increment_windows, stable_metric_increment
-from ..sources.tables import discard, materialize
+from ..sources.tables import discard, materialize, read_written
 
 SAMPLE = ["run_id", "name", "labels", "ts_ms", "value"]
 LOG = "run_id string, load_no long, window_start_s long, window_end_s long, rows_read long, rows_added long"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
-
-
 def finished_loads(spark: SparkSession, location: str) -> DataFrame:
     """The log: one row per run and finished load, with the window it read and the rows it read and added."""
-    path = f"{location}/loads"
-    return spark.read.schema(LOG).parquet(path) if _exists(spark, path) else spark.createDataFrame([], LOG)
+    return read_written(spark, f"{location}/loads", LOG)
 
 
 def saved_cursors(log: DataFrame) -> DataFrame:
