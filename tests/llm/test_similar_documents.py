@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import tracemill.llm.similar_documents as sd
 
 SCHEMA = "doc_id long, text string"
@@ -57,19 +59,39 @@ def test_matches_comparison_of_all_pairs(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == plain(rows) and len(got) == len(rows)
 
 
-def test_links_between_groups_are_complete(spark, monkeypatch):
-    """With groups of two nodes most links are left to the token-group matrix."""
+@pytest.mark.parametrize("matrix_nodes", [3, 1024])
+def test_links_between_groups_are_complete(spark, monkeypatch, matrix_nodes):
+    """With groups of two nodes most links are left to the token-group matrix; its own groups are small or hold everything."""
     monkeypatch.setattr(sd, "GROUP_NODES", 2)
     monkeypatch.setattr(sd, "BLOCK_NODES", 7)
+    monkeypatch.setattr(sd, "MATRIX_NODES", matrix_nodes)
+    monkeypatch.setattr(sd, "COMMON_NODES", 3)
+    monkeypatch.setattr(sd, "BUCKET_SHINGLES", 1000)
     rows = corpus()
     got = sd.similar_document_classes(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == plain(rows)
 
 
 def test_odd_tables(spark):
-    rows = [(None, "a b c d e f", 1), (4, "a b c d e f", 2), (4, "a b c d e f", 2), (5, "z", 3)]
-    got = sd.similar_document_classes(spark.createDataFrame(rows, SCHEMA + ", node int")).collect()
-    assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 4), (4, 4), (4, 4), (5, 5)]
-    kept = sd.keep_one_of_each_class(spark.createDataFrame(rows, SCHEMA + ", node int")).collect()
-    assert sorted(r.doc_id for r in kept) == [4, 5]
-    assert sd.similar_document_classes(spark.createDataFrame([], SCHEMA)).collect() == []
+    """Null ids, repeated rows and ids, columns with names that the operator uses itself, and no rows at all."""
+    base = [f"w{i}" for i in range(60)]
+    near = lambda i: " ".join([*base[:i], "changed", *base[i + 1 :]])
+    rows = [(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (5, "z"), (5, "another text"), (5, ""), (6, None), (None, "alone")]
+    rows += [(8, near(0)), (None, near(2)), (9, near(59)), (9, near(57))]  # the text without an id may link the others
+    table = spark.createDataFrame([(*r, 1, 2, 3) for r in rows], SCHEMA + ", node int, left_id int, class int")
+    got = sd.similar_document_classes(table).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 4), (0, 8), (4, 4), (4, 4), (5, 5), (5, 5), (5, 5), (6, 6), (8, 8), (9, 8), (9, 8)]
+    kept = sd.keep_one_of_each_class(table)
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "alone"), (4, "a b c d e f"), (5, ""), (5, "another text"), (5, "z"), (6, ""), (8, near(0))]
+    assert kept.columns == table.columns
+    assert sd.similar_document_classes(table.limit(0)).collect() == [] == sd.keep_one_of_each_class(table.limit(0)).collect()
+
+
+def test_link_only_through_a_text_without_an_id(spark):
+    """Two texts are each similar to a third, which has no id, but not to one another."""
+    words = [f"w{i}" for i in range(104)]
+    swapped = lambda *at: " ".join("x" if i in at else w for i, w in enumerate(words))
+    rows = [(2, swapped(20, 40)), (None, swapped()), (7, swapped(60, 80))]
+    assert plain([(2, rows[0][1]), (7, rows[2][1])]) == {(2, 100, 2), (7, 100, 7)}
+    got = sd.similar_document_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.component_id for r in got] == [2, 2, 2]

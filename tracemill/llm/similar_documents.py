@@ -22,7 +22,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import discard, materialize, read_table
@@ -36,8 +36,12 @@ PARTITIONS = 3
 #: Nodes and shingles of a group, at most (a longer document is a group of its own).
 GROUP_NODES = 256
 GROUP_SHINGLES = 1 << 21
-#: Nodes of a group in the token-group matrix, unless more of them are linked.
+#: Shingles of which the smallest hashes are compared in one place.
+BUCKET_SHINGLES = 1 << 22
+#: Nodes of a group in the token-group matrix, on average; more of them if they are linked.
 MATRIX_NODES = 1024
+#: Hashes that more nodes hold are looked up only if a node has too few others.
+COMMON_NODES = 64
 #: Members and queries that one task compares when a large group is opened.
 BLOCK_NODES = 512
 
@@ -85,14 +89,14 @@ def document_nodes(docs: DataFrame) -> DataFrame:
     return read.mapInArrow(describe, f"doc_id {kind}, text_hash long, node long, n_shingles long")
 
 
-def possibly_similar(docs: DataFrame, percent: int) -> DataFrame:
-    """Nodes (``node``) of which enough of the smallest hashes occur in other nodes.
+def possibly_similar(docs: DataFrame, percent: int, n_shingles: int) -> DataFrame:
+    """Nodes (``node``) of which enough of the smallest hashes occur in other nodes; ``n_shingles`` is the number in all ``docs``.
 
     Hashes travel in packed blocks, one for each batch of texts and range of hashes. A hash that
     several nodes of a batch hold is settled there and travels once, so a hash found in a
     third of all documents takes little room.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_shingles // BUCKET_SHINGLES))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -117,11 +121,12 @@ def possibly_similar(docs: DataFrame, percent: int) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             hashes, owner, cuts = hashes[order], owner[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
             need = query_length(n, percent) - misses(n, percent)
-            rows = [
-                (b, nodes.tobytes(), hashes[x:y].tobytes(), owner[x:y].tobytes(), (need - settled).tobytes() if b == int(nodes[0]) % buckets else None)
-                for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
-                if len(nodes)
-            ]
+            rows = [(int(nodes[0]) % buckets, nodes.tobytes(), b"", b"", (need - settled).tobytes())] if len(nodes) else []
+            for b in np.flatnonzero(np.diff(cuts)):
+                held = slice(cuts[b], cuts[b + 1])
+                own, at = np.unique(owner[held] % len(nodes), return_inverse=True)
+                at = np.where(owner[held] < 0, -1, np.where(owner[held] < len(nodes), at, at + len(own))).astype(np.int32)
+                rows.append((int(b), nodes[own].tobytes(), hashes[held].tobytes(), at.tobytes(), None))
             columns = zip(*rows, strict=True) if rows else [()] * 5
             types = [pa.int32()] + [pa.binary()] * 4
             yield pa.RecordBatch.from_arrays(
@@ -157,7 +162,7 @@ def possibly_similar(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def node_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node``, its sorted shingle hashes ``shingles`` and its MinHash values, for documents with the given ids."""
+    """``node``, its sorted shingle hashes ``shingles`` and its MinHash values, for the documents with these ids and text hashes."""
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -171,7 +176,9 @@ def node_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             columns = [pa.array(_nodes(sets, begins)[full]), pa.array(packed, pa.binary()), *map(pa.array, keys)]
             yield pa.RecordBatch.from_arrays(columns, ["node", "shingles", *(f"key{k}" for k in range(PARTITIONS))])
 
-    chosen = docs.select("doc_id", "text").join(nodes.select("doc_id").hint("merge"), "doc_id").select("text")
+    texts, named = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), nodes.select("doc_id", "text_hash").hint("merge")
+    same = texts["doc_id"].eqNullSafe(named["doc_id"]) & (texts["text_hash"] == named["text_hash"])
+    chosen = texts.join(named, same, "left_semi").select("text")
     found = chosen.mapInArrow(sets_of, "node long, shingles binary, " + ", ".join(f"key{k} long" for k in range(PARTITIONS)))
     return found.dropDuplicates(["node"])
 
@@ -265,30 +272,29 @@ def smallest_hashes(sets: DataFrame, percent: int) -> DataFrame:
 def matrix_groups(members: DataFrame) -> DataFrame:
     """The group (``grp``) of each ``component``, whether it is ``mixed`` (holds several components), and its number of ``parts``.
 
-    Components follow one another in order of a MinHash value, so texts that are almost similar enough to
-    be linked share a group and its union of hashes. A large component is a group of its own.
+    Components with the same MinHash value share a group and its union of hashes, as their texts may be almost similar enough to
+    be linked. The number of groups follows from the nodes alone. A large component is a group of its own.
     """
+    sizes = materialize(members.groupBy("component").agg(F.min("key0").alias("key"), F.count("*").alias("n")))
+    groups = -(-(sizes.agg(F.sum("n")).first()[0] or 1) // MATRIX_NODES)
+    own = F.when(F.col("n") > MATRIX_NODES, F.col("component")).otherwise(F.pmod(F.xxhash64("key"), F.lit(groups)))
+    placed = sizes.select("component", "n", own.alias("grp"))
+    held = placed.groupBy("grp").agg((F.count("*") > 1).alias("mixed"), F.ceil(F.sum("n") / MATRIX_NODES).alias("parts"))
+    return placed.join(held, "grp").select("component", "grp", "mixed", "parts")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, nodes, shingles = [], 0, 0
-
-        def group() -> pa.RecordBatch:
-            columns = [held, [held[0]] * len(held), [len(held) > 1] * len(held), [-(-nodes // MATRIX_NODES)] * len(held)]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["component", "grp", "mixed", "parts"])
 
-        for batch in batches:
-            for component, n, size in zip(*(batch.column(c).to_pylist() for c in ("component", "n", "size")), strict=True):
-                if held and (nodes + n > MATRIX_NODES or shingles + size > GROUP_SHINGLES):
-                    yield group()
-                    held, nodes, shingles = [], 0, 0
-                held.append(component)
-                nodes, shingles = nodes + n, shingles + size
-        if held:
-            yield group()
+def without_common_hashes(rows: DataFrame) -> DataFrame:
+    """``rows`` in which nodes no longer ask for hashes that very many nodes hold (``spread``), as far as they can do without.
 
-    sizes = members.groupBy("component").agg(F.min("key0").alias("key"), F.count("*").alias("n"), F.sum("size").alias("size"))
-    ordered = sizes.repartitionByRange("key", "component").sortWithinPartitions("key", "component")
-    return ordered.select("component", "n", "size").mapInArrow(pack, "component long, grp long, mixed boolean, parts long")
+    A similar node lacks only a few of a node's hashes, however these are chosen. So for each hash that isn't asked for, one
+    less must be found, and at least one must stay. Nodes that share a passage keep the same hashes of it.
+    """
+    common = F.col("asks") & (F.col("spread") > COMMON_NODES)
+    order = Window.partitionBy("node").orderBy(F.when(common, F.col("spread")).desc_nulls_last(), "token")
+    placed = rows.withColumn("common", common).withColumn("place", F.row_number().over(order))
+    left_out = F.col("common") & (F.col("place") < F.col("need"))
+    fewer = F.sum(left_out.cast("long")).over(Window.partitionBy("node"))
+    return placed.select("token", "node", "component", (F.col("asks") & ~left_out).alias("asks"), (F.col("need") - fewer).alias("need"))
 
 
 def qualifying_nodes(rows: pd.DataFrame) -> pd.DataFrame:
@@ -307,15 +313,18 @@ def links_between_components(sets: DataFrame, percent: int) -> DataFrame:
     """
     rows = materialize(smallest_hashes(sets, percent))
     for _ in range(2):  # a partner has to qualify as well, so what is left may shrink further
-        across = rows.groupBy("token").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-        met = materialize(rows.join(materialize(across.select("token")), "token"))
+        across = rows.groupBy("token").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("spread")).where("a < b")
+        met = materialize(rows.drop("spread").join(materialize(across.select("token", "spread")), "token"))
         able = materialize(met.where("asks").groupBy("node", "need").agg(F.count("*").alias("found")).where("found >= need").select("node"))
         fewer = materialize(met.join(able, "node"))
         discard(rows)
         discard(met)
         rows = fewer
+    fewer = materialize(without_common_hashes(rows))
+    discard(rows)
+    rows = fewer
 
-    members = materialize(sets.select("node", "component", "key0", (F.length("shingles") / 8).cast("long").alias("size")).join(able, "node"))
+    members = materialize(sets.select("node", "component", "key0").join(able, "node"))
     members = materialize(members.join(materialize(matrix_groups(members)), "component").select("node", "grp", "mixed", F.expr("pmod(xxhash64(node), parts)").alias("part")))
     placed = materialize(rows.join(members, "node").select("token", "node", "grp", "part", "asks", "need"))
     discard(rows)
@@ -352,15 +361,19 @@ def links_between_components(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_document_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id``: the smallest id that a document reaches over links.
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``class`` and ``component_id``: the smallest id that a document reaches over links.
 
     A text's set holds its distinct shingles of five lower-cased words, or its only, shorter
-    sequence; documents without words have an empty set and are linked with nothing. Rows are neither
-    dropped nor merged: repeated rows are documents with equal sets. Null ids are never the smallest.
+    sequence; documents without words have an empty set, are linked with nothing and have no ``class``. Rows are neither
+    dropped nor merged: repeated rows are documents with equal sets. Null ids are never the smallest. Different texts
+    with one id are compared like any others; ``class`` tells them apart if they aren't linked.
     """
     known = materialize(document_nodes(docs))
-    reps = materialize(known.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    wanted = materialize(reps.join(possibly_similar(docs, percent), "node"))
+    full = known.where("node is not null")
+    first = F.min_by(F.struct("doc_id", "text_hash"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
+    reps = materialize(full.groupBy("node").agg(first.alias("first")).select("node", "first.*"))
+    n_shingles = known.agg(F.sum("n_shingles")).first()[0] or 0
+    wanted = materialize(reps.join(possibly_similar(docs, percent, n_shingles), "node"))
     sets = materialize(node_sets(docs, wanted))
     edges = reduce(DataFrame.union, [materialize(links_within_groups(sets, f"key{k}", percent)) for k in range(PARTITIONS)])
     groups = materialize(connected_components(edges))
@@ -368,24 +381,30 @@ def similar_document_classes(docs: DataFrame, percent: int = PERCENT) -> DataFra
     grouped = materialize(sets.join(groups, "node", "left").select("node", "shingles", "key0", named))
     discard(sets)
     more = materialize(links_between_components(grouped, percent))
+    discard(grouped)
     if more.limit(1).count():
         groups = materialize(connected_components(edges.union(more)))
     named = groups.join(reps, "node").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    linked = groups.join(named, "component").select("node", "smallest")
-    names = materialize(reps.join(linked, "node", "left").select("node", F.coalesce("smallest", "doc_id").alias("smallest")))
+    linked = groups.join(named, "component").select("node", "component", "smallest")
+    names = materialize(
+        reps.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("class"), F.coalesce("smallest", "doc_id").alias("smallest"))
+    )
     classes = known.join(names, "node", "left").withColumn("component_id", F.coalesce("smallest", "doc_id"))
-    return classes.select("doc_id", "text_hash", "n_shingles", "component_id")
+    return classes.select("doc_id", "text_hash", "n_shingles", "class", "component_id")
 
 
 def keep_one_of_each_class(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with only the smallest id of each class of similar documents; rows repeated as a whole are kept once.
 
-    Documents without an id go if they are similar to one that has an id, and stay otherwise.
+    Of similar texts with one id, one stays. A document without an id stays only if no similar one has an id or a smaller text hash.
+    Texts without words are similar to nothing and all stay. Other columns don't matter, whatever their names.
     """
-    classes = similar_document_classes(docs, percent).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    leave = materialize(classes.select(F.col("doc_id").alias("left_id"), F.col("text_hash").alias("left_text")).distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("left_id")) & (F.xxhash64("text") == F.col("left_text"))
-    return docs.join(leave.hint("merge"), same, "left_anti").dropDuplicates(["doc_id", "text"])
+    classes = materialize(similar_document_classes(docs, percent).where("class is not null"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    stay = classes.groupBy("class").agg(F.min(order).alias("stays"))
+    leave = materialize(classes.join(stay, "class").where(order != F.col("stays")).select("doc_id", "text_hash").distinct()).hint("merge")
+    same = docs["doc_id"].eqNullSafe(leave["doc_id"]) & (F.xxhash64(docs["text"]) == leave["text_hash"])
+    return docs.join(leave, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def stored_document_classes(spark: SparkSession, root: str) -> DataFrame:
