@@ -116,8 +116,8 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, containment: float =
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """The documents that hold no test item; null ids are judged together, and so are rows that share an id."""
-    held = materialize(find_test_items(docs, benchmark, containment).select(F.col("doc_id").alias("held")).distinct())
-    return docs.join(held, F.col("doc_id").eqNullSafe(F.col("held")), "left_anti")
+    held = materialize(find_test_items(docs, benchmark, containment).select("doc_id").distinct())
+    return docs.join(held, docs["doc_id"].eqNullSafe(held["doc_id"]), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -60,34 +60,36 @@ def without_lines(text: str, spans: list[dict]) -> str | None:
     return "\n".join(kept) if any(line.strip() for line in kept) else None
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and ``n_removed_lines`` added.
+def remove_repeated_lines(docs: DataFrame, count: str = "n_removed_lines") -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, and the number of lines cut added as the column ``count``.
 
     A text of which nothing is left becomes null. At least one copy of every line stays
     in the corpus. Rows with the same id and text are one document that was read twice:
     they are treated alike and all kept. Null and blank texts stay as they are. A text of
-    one or two lines goes if an earlier text consists of the same lines. The spans grow with
+    one or two lines goes if an earlier text consists of the same lines. Other columns are kept, whatever their names; only one
+    called like ``count`` is replaced. The spans grow with
     the corpus, so they are never broadcast: the plan is the same at every size.
     """
-    spans = materialize(repeated_passages(docs)).toDF("span_id", "span_text", "spans")
-    docs = docs.drop("spans", "n_removed_lines")
-    same = F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.xxhash64("text") == F.col("span_text"))
-    joined = docs.join(spans.hint("merge"), same, "left").drop("span_id", "span_text")
-    names = docs.columns
+    spans = materialize(repeated_passages(docs)).hint("merge")
+    docs = docs.drop(count)
+    same = docs["doc_id"].eqNullSafe(spans["doc_id"]) & (F.xxhash64(docs["text"]) == spans["text_hash"])
+    joined = docs.join(spans, same, "left").select(*(docs[c] for c in docs.columns), spans["spans"])
+    names = [*docs.columns, count]
     at = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = batch.column(at).to_pylist(), np.zeros(len(batch), np.int64)
-            spans = batch.column(len(names))
+            spans = batch.column(len(names) - 1)
             for i in np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False)):
                 shorter = without_lines(texts[i], spans[i].as_py())
                 removed[i] = texts[i].count("\n") + 1 - (0 if shorter is None else shorter.count("\n") + 1)
                 texts[i] = shorter
             columns = [*batch.columns[:at], pa.array(texts, pa.string()), *batch.columns[at + 1 : -1], pa.array(removed)]
-            yield pa.RecordBatch.from_arrays(columns, [*names, "n_removed_lines"])
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return joined.mapInArrow(cut, docs.select("*", F.lit(0).cast("long").alias("n_removed_lines")).schema)
+    numbered = joined.toDF(*(f"column {i}" for i in range(len(names))))
+    return numbered.mapInArrow(cut, docs.select("*", F.lit(0).cast("long").alias(count)).schema)
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

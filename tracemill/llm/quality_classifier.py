@@ -153,20 +153,20 @@ def fit_quality(labelled: DataFrame, most: int = FIT_DOCUMENTS) -> Chain:
     return fit_chain(np.vstack(lines).astype(float), first, np.array([r.quality for r in rows]))
 
 
-def score_quality(docs: DataFrame, model: Chain) -> DataFrame:
-    """All columns of ``docs`` with ``score``: 0 to 1, higher for better texts.
+def score_quality(docs: DataFrame, model: Chain, into: str = "score") -> DataFrame:
+    """All columns of ``docs`` with a score in the column ``into``: 0 to 1, higher for better texts.
 
     Only ``text`` is looked at. Null and empty texts score 0. Rows are neither dropped nor
-    merged; a column of ``docs`` that is already called ``score`` is replaced.
+    merged; a column of ``docs`` that is already called like ``into`` is replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(into)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             scores = pa.array(document_scores(model, batch.column("text")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, into])
 
-    return docs.mapInArrow(score, docs.select("*", F.lit(0.0).alias("score")).schema)
+    return docs.mapInArrow(score, docs.select("*", F.lit(0.0).alias(into)).schema)
 
 
 def held_out(doc_id="doc_id"):
