@@ -102,9 +102,13 @@ def read_run_tables(spark: SparkSession, root: str, name: str, fmt: str = "parqu
     """A written run table (``service_minute_features``, ``service_call_edge_minute``, ...) below ``root``.
 
     Partition folders (``run_id=...``) are discovered, so filters on the run
-    read only that run's folders. With a ``schema`` nothing is guessed, so a run called 007 keeps its name.
+    read only that run's folders. With a ``schema`` nothing is guessed, so a run called 007 keeps its name, and a table that
+    was never written (a run without traces has no edges) is empty.
     """
     path = f"{root.rstrip('/')}/{name}"
+    files, location = _file_system(spark, path)
+    if schema is not None and not files.exists(location):
+        return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt)
     if schema is not None:
         return reader.schema(schema).option("header", True).load(path).select(*schema.names)
