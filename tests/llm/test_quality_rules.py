@@ -46,6 +46,16 @@ def test_verdicts(spark):
     assert rates["good"].rate < 0.3 < 0.7 < rates["bad"].rate
 
 
+def test_host_that_stands_out_among_good_ones(spark):
+    """Far less than half of its documents fail, but many more than elsewhere. The same text stays on another host."""
+    rows = [(100 * h + i, "short" if i < 1 + 12 * (h == 7) else prose(i), f"host{h}") for h in range(20) for i in range(60)]
+    rows += [(9000 + h, prose(h) + " ###" * 4, f"host{h}") for h in (3, 7)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert [r.host for r in host_failure_rates(document_measures(df)).where("poor").collect()] == ["host7"]
+    got = {r.doc_id: r.kept for r in apply_quality_rules(df).where("doc_id >= 9000").collect()}
+    assert got == {9003: True, 9007: False}
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert apply_quality_rules(spark.createDataFrame([], SCHEMA)).collect() == []
     more = spark.createDataFrame([(1, prose(1), "s", 5, "h")], SCHEMA + ", kept int, host string")

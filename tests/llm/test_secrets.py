@@ -47,5 +47,13 @@ def test_copied_examples_are_not_live(spark):
     assert [s.kind for s in got[30]] == ["assign"] and got[30][0].n_owners == 2
 
 
+def test_value_in_many_repositories_of_one_owner_is_an_example(spark):
+    bare = "Zx9Qw8Er7Ty6Ui5Op4As3Df2"
+    rows = [(i, f"password=template1 {bare}", "s", f"repo{i}") for i in range(10)] + [(20 + i, "password=fewplaces", "s", f"repo{i}") for i in range(9)]
+    got = {r.doc_id: r.spans for r in find_secrets(spark.createDataFrame(rows, SCHEMA + ", repo string"), repository="repo").collect()}
+    assert [(s.kind, s.live, s.n_repositories) for s in got[0]] == [("assign", False, 10)]
+    assert [(s.live, s.n_owners, s.n_repositories) for s in got[20]] == [(True, 1, 9)]
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -3,7 +3,7 @@
 Each document is measured and held against fixed limits. The share of failing
 documents is then taken per host and shrunk towards the share of all hosts by a
 beta prior fitted to them, so that a host with few documents is not judged by
-chance. Documents of hosts with a poor record have to meet half the limits.
+chance. Documents of hosts with a poor record, by itself or next to the other hosts', have to meet half the limits.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ MIN_WORDS = 50
 REPEATED_WORDS = 0.5
 SYMBOLS_PER_WORD = 0.3
 REPEATED_LINES = 0.6
+#: A host is poor if so many of its documents fail, or if its rate lies so many deviations of the prior above the mean.
 POOR_HOST = 0.5
+DEVIATIONS = 2.0
 
 _SYMBOL = bytes(b in b"#*$%&|<>" for b in range(256))
 _LETTER = bytes(b not in b" \t\n\v\f\r" and b & 0xC0 != 0x80 for b in range(256))
@@ -126,7 +128,7 @@ def exceeds(share: float) -> Column:
 
 
 def host_failure_rates(measures: DataFrame) -> DataFrame:
-    """``host``, ``n_docs``, ``n_failed`` and ``rate``: the share of failing documents, shrunk by a beta prior.
+    """``host``, ``n_docs``, ``n_failed``, ``rate``: the share of failing documents, shrunk by a beta prior, and whether the host is ``poor``.
 
     The prior has the mean and variance of the hosts' own shares (method of moments),
     and weighs between one and a thousand documents.
@@ -138,22 +140,22 @@ def host_failure_rates(measures: DataFrame) -> DataFrame:
     mean = prior["mean"] or 0.0
     weight = mean * (1 - mean) / prior["spread"] - 1 if prior["spread"] else 1000.0
     weight = min(max(weight, 1.0), 1000.0)
-    return hosts.withColumn("rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
+    limit = min(POOR_HOST, mean + DEVIATIONS * (mean * (1 - mean) / (weight + 1)) ** 0.5)
+    rated = hosts.withColumn("rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
+    return rated.withColumn("poor", F.col("rate") > limit)
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     """Measures of each document with ``base_failed`` and ``kept``, and its host's failure ``rate``.
 
-    A document is kept if it meets all limits, or half of the further limits where more
-    than half of its host's documents fail. Null texts count as empty and fail; null
+    A document is kept if it meets all limits; if its host is poor, it must keep to half of the further limits. Null texts count as empty and fail; null
     hosts are one host. Repeated rows are judged alike and all kept in the result.
     """
     measures = materialize(document_measures(docs, host))
-    rates = host_failure_rates(measures).select(F.col("host").alias("rated"), "rate")
+    rates = host_failure_rates(measures).select(F.col("host").alias("rated"), "rate", "poor")
     judged = measures.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left").drop("rated")
-    poor = F.col("rate") > POOR_HOST
     return judged.withColumn("base_failed", base_failed()).withColumn(
-        "kept", ~(F.col("base_failed") | exceeds(1) | (poor & exceeds(0.5)))
+        "kept", ~(F.col("base_failed") | exceeds(1) | (F.col("poor") & exceeds(0.5)))
     )
 
 

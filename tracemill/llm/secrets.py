@@ -1,8 +1,8 @@
 """Find secrets, and tell live-looking ones from examples that everybody copies.
 
 Candidates are found by their form. Their hashes are then counted over the whole
-corpus: a value that several owners hold is a published example, one that a
-single owner holds looks live. Bare tokens, which no keyword or prefix gives away, are
+corpus: a value that several owners or very many repositories hold is a published example, one that
+only a few repositories of a single owner hold looks live. Bare tokens, which no keyword or prefix gives away, are
 reported only if they look live.
 """
 
@@ -23,8 +23,9 @@ KINDS = {
     "bare": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z])[A-Za-z0-9+/_=-]{24,}",
 }
 BASE = ("assign", "access", "hex")
-#: A value held by at least so many owners is a published example.
+#: A value held by at least so many owners, or by so many repositories, is a published example.
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 10
 
 
 def secret_value(kind: Column, match: Column) -> Column:
@@ -63,10 +64,16 @@ def ownership(candidates: DataFrame) -> DataFrame:
     return by_owner.groupBy("secret").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories"))
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    owner: str = "source",
+    repository: str = "source",
+    example_owners: int = EXAMPLE_OWNERS,
+    example_repositories: int = EXAMPLE_REPOSITORIES,
+) -> DataFrame:
     """Every document's ``spans`` of secrets: ``start``, ``kind``, ``end``, ``secret`` (SHA-256), ``n_owners``, ``n_repositories``, ``live``.
 
-    A secret is ``live`` if fewer than ``example_owners`` owners hold it. All assigned values, access
+    A secret is ``live`` if fewer than ``example_owners`` owners and ``example_repositories`` repositories hold it. All assigned values, access
     keys and long hexadecimal numbers are returned; bare mixed tokens only if they are live and do not
     lie within one of those. Positions count code points. Null and empty texts have no spans; null owners
     are one owner. Rows with the same id and text get the same spans and are all kept.
@@ -74,7 +81,8 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
     candidates = materialize(find_candidates(docs, owner, repository))
     counted = materialize(ownership(candidates))
     each = candidates.where(F.size("spans") > 0).select("doc_id", "text_hash", F.explode("spans").alias("s")).distinct()
-    judged = each.select("doc_id", "text_hash", "s.*").join(counted, "secret").withColumn("live", F.col("n_owners") < example_owners)
+    live = (F.col("n_owners") < example_owners) & (F.col("n_repositories") < example_repositories)
+    judged = each.select("doc_id", "text_hash", "s.*").join(counted, "secret").withColumn("live", live)
     span = F.struct("start", "kind", "end", "secret", "n_owners", "n_repositories", "live")
     kept = judged.where(F.col("live") | F.col("kind").isin(*BASE))
     merged = kept.groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text")).agg(F.collect_list(span).alias("all"))
