@@ -1,392 +1,6 @@
 -- Profile of every numeric feature column per run on its latest UTC day: missing, zeros, min, p50, p95, max.
 WITH features AS (
-    WITH pivoted AS (
-        WITH s AS (
-            SELECT run_id, day, "window", metric, unnest(series) AS s, generate_subscripts(series, 1) AS series_pos
-            FROM metric_files
-        ), p AS (
-            SELECT run_id, day, "window", metric, series_pos, s.labels AS labels,
-                   to_json(map_from_entries(list_sort(s.labels))) AS series_key,
-                   unnest(s.points) AS pt, generate_subscripts(s.points, 1) AS point_pos
-            FROM s
-        ), samples AS (
-            SELECT run_id, day, metric, series_key, CAST(trunc(pt.ts) AS BIGINT) AS ts_s,
-                   arg_max(pt.value, struct_pack(w := "window", sp := series_pos, pp := point_pos)) AS value,
-                   any_value(labels) AS labels
-            FROM p WHERE pt.ts IS NOT NULL
-            GROUP BY run_id, day, metric, series_key, CAST(trunc(pt.ts) AS BIGINT)
-        ), cells AS (
-            SELECT run_id, day, metric, series_key, ts_s, value,
-                   coalesce(list_filter(labels, lambda e: e.key = CASE metric
-                       WHEN 'service_in_rps' THEN 'destination_workload'
-                       WHEN 'service_out_rps' THEN 'source_workload'
-                       WHEN 'service_latency_mean_ms' THEN 'destination_workload'
-                       WHEN 'service_latency_p95_ms' THEN 'destination_workload'
-                       WHEN 'service_latency_p99_ms' THEN 'destination_workload'
-                       WHEN 'service_error_rate' THEN 'destination_workload'
-                       WHEN 'service_timeout_rate' THEN 'destination_workload'
-                       WHEN 'cpu_cores' THEN 'deployment'
-                       WHEN 'memory_working_set_bytes' THEN 'deployment'
-                       WHEN 'replicas_spec' THEN 'deployment'
-                       WHEN 'replicas_available' THEN 'deployment'
-                       WHEN 'cpu_throttling_ratio' THEN 'deployment'
-                       WHEN 'active_node_count' THEN 'deployment'
-                   END)[-1].value, '') AS raw,
-                   CASE metric
-                       WHEN 'service_in_rps' THEN 'service_in_rps'
-                       WHEN 'service_out_rps' THEN 'service_out_rps'
-                       WHEN 'service_latency_mean_ms' THEN 'service_latency_mean_ms'
-                       WHEN 'service_latency_p95_ms' THEN 'service_latency_p95_ms'
-                       WHEN 'service_latency_p99_ms' THEN 'service_latency_p99_ms'
-                       WHEN 'service_error_rate' THEN 'service_error_rate'
-                       WHEN 'service_timeout_rate' THEN 'service_timeout_rate'
-                       WHEN 'cpu_cores' THEN 'cpu_cores'
-                       WHEN 'memory_working_set_bytes' THEN 'memory_working_set_bytes'
-                       WHEN 'replicas_spec' THEN 'replica_count'
-                       WHEN 'replicas_available' THEN 'ready_replica_count'
-                       WHEN 'cpu_throttling_ratio' THEN 'cpu_throttling_ratio'
-                       WHEN 'active_node_count' THEN 'active_node_count'
-                   END AS col
-            FROM samples
-        ), named AS (
-            SELECT *, CASE WHEN suffix(raw, '.ob') THEN left(raw, length(raw) - 3) ELSE raw END AS service
-            FROM cells WHERE col IS NOT NULL
-        ), kept AS (
-            SELECT run_id, day, (ts_s // 60) * 60 AS timestamp_bucket_s, service, col,
-                   arg_max(value, struct_pack(k := series_key, t := ts_s)) AS value
-            FROM named
-            WHERE service <> ''
-              AND raw NOT IN ('istio-ingressgateway.istio-system', 'loadgenerator', 'loadgenerator.ob', 'jaeger-all-in-one')
-              AND service NOT IN ('istio-ingressgateway.istio-system', 'loadgenerator', 'loadgenerator.ob', 'jaeger-all-in-one')
-            GROUP BY run_id, day, (ts_s // 60) * 60, service, col
-        ), typed AS (
-            SELECT *, CASE WHEN value IS NULL THEN NULL
-                           ELSE coalesce(TRY_CAST(value AS DOUBLE), CAST('NaN' AS DOUBLE)) END AS v
-            FROM kept
-        )
-        SELECT run_id, day, CAST(timestamp_bucket_s AS BIGINT) AS timestamp_bucket_s, service,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'service_in_rps'), 0) AS service_in_rps,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'service_out_rps'), 0) AS service_out_rps,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'service_latency_mean_ms'), 0) AS service_latency_mean_ms,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'service_latency_p95_ms'), 0) AS service_latency_p95_ms,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'service_latency_p99_ms'), 0) AS service_latency_p99_ms,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'service_error_rate'), 0) AS service_error_rate,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'service_timeout_rate'), 0) AS service_timeout_rate,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'cpu_cores'), 0) AS cpu_cores,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'memory_working_set_bytes'), 0) AS memory_working_set_bytes,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'replica_count'), 0) AS replica_count,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'ready_replica_count'), 0) AS ready_replica_count,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'cpu_throttling_ratio'), 0) AS cpu_throttling_ratio,
-               coalesce(max(CASE WHEN isnan(v) THEN 0 ELSE v END) FILTER (WHERE col = 'active_node_count'), 0) AS active_node_count
-        FROM typed
-        GROUP BY run_id, day, timestamp_bucket_s, service
-    ), bounds AS (
-        SELECT run_id,
-               CAST(ceil(epoch_us(TRY_CAST(inject_start_utc AS TIMESTAMPTZ)) / 60000000.0) AS BIGINT) * 60 + 60 AS effective_start_s,
-               CAST(ceil(epoch_us(TRY_CAST(inject_end_utc AS TIMESTAMPTZ)) / 60000000.0) AS BIGINT) * 60 - 60 AS effective_end_s
-        FROM runs
-        WHERE TRY_CAST(inject_start_utc AS TIMESTAMPTZ) IS NOT NULL AND TRY_CAST(inject_end_utc AS TIMESTAMPTZ) IS NOT NULL
-    ), deps AS (
-        WITH edges AS (
-            WITH spans AS (
-                SELECT * FROM (
-                    SELECT *, row_number() OVER (
-                        PARTITION BY run_id, day, searched_service, trace_id, span_id
-                        ORDER BY "window", trace_pos, span_pos) AS rn
-                    FROM span_exports WHERE trace_id IS NOT NULL AND span_id IS NOT NULL
-                ) WHERE rn = 1 AND span_id <> ''
-            ), entries AS (
-                SELECT run_id, day, searched_service, trace_id, "window", trace_pos,
-                       unnest(processes) AS p, generate_subscripts(processes, 1) AS pos
-                FROM trace_exports WHERE trace_id IS NOT NULL
-            ), procs AS (
-                SELECT run_id, day, searched_service, trace_id, process_id, service_name FROM (
-                    SELECT run_id, day, searched_service, trace_id, p.process_id AS process_id, p.service_name AS service_name,
-                           row_number() OVER (
-                               PARTITION BY run_id, day, searched_service, trace_id, p.process_id
-                               ORDER BY "window" DESC, trace_pos DESC, pos DESC) AS rn
-                    FROM entries
-                ) WHERE rn = 1
-            ), named AS (
-                SELECT s.run_id, s.day, s.searched_service, s.trace_id, s.span_id, s.start_time_us, s.duration_us,
-                       s."references" AS refs, s.tags,
-                       coalesce(pr.service_name, '') AS raw,
-                       CASE WHEN coalesce(pr.service_name, '') LIKE '%.ob'
-                            THEN left(pr.service_name, length(pr.service_name) - 3)
-                            ELSE coalesce(pr.service_name, '') END AS svc
-                FROM spans s LEFT JOIN procs pr
-                  ON s.run_id = pr.run_id AND s.day = pr.day AND s.searched_service = pr.searched_service
-                 AND s.trace_id = pr.trace_id AND s.process_id = pr.process_id
-            ), refs AS (
-                SELECT run_id, day, searched_service, trace_id, span_id, r.span_id AS parent_id, pos FROM (
-                    SELECT run_id, day, searched_service, trace_id, span_id,
-                           unnest(refs) AS r, generate_subscripts(refs, 1) AS pos
-                    FROM named
-                ) WHERE r.ref_type = 'CHILD_OF'
-            ), links AS (
-                SELECT f.run_id, f.day, f.searched_service, f.trace_id, f.span_id, arg_min(f.parent_id, f.pos) AS parent_id
-                FROM refs f JOIN named p
-                  ON f.run_id = p.run_id AND f.day = p.day AND f.searched_service = p.searched_service
-                 AND f.trace_id = p.trace_id AND f.parent_id = p.span_id
-                GROUP BY f.run_id, f.day, f.searched_service, f.trace_id, f.span_id
-            ), flagged AS (
-                SELECT *, list_filter(tags, lambda t: t.key IN ('http.status_code', 'response_flags'))[1] AS decider FROM named
-            ), calls AS (
-                SELECT c.run_id, c.day, c.searched_service, p.svc AS caller_service, c.svc AS callee_service,
-                       coalesce(c.start_time_us, 0) AS start_us, coalesce(c.duration_us, 0) / 1000.0 AS duration_ms,
-                       CASE
-                           WHEN c.decider IS NULL THEN 0
-                           WHEN c.decider.key = 'http.status_code' THEN
-                               CASE WHEN regexp_full_match(regexp_replace(coalesce(c.decider.value, 'None'), '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
-                                         AND TRY_CAST(regexp_replace(c.decider.value, '^\s+|\s+$', '', 'g') AS DECIMAL(38, 0)) >= 500
-                                    THEN 1 ELSE 0 END
-                           WHEN coalesce(c.decider.value, 'None') IN ('', '-') THEN 0
-                           ELSE 1
-                       END AS error
-                FROM links l
-                JOIN flagged c ON l.run_id = c.run_id AND l.day = c.day AND l.searched_service = c.searched_service
-                              AND l.trace_id = c.trace_id AND l.span_id = c.span_id
-                JOIN named p ON l.run_id = p.run_id AND l.day = p.day AND l.searched_service = p.searched_service
-                            AND l.trace_id = p.trace_id AND l.parent_id = p.span_id
-                WHERE p.svc <> '' AND c.svc <> '' AND p.svc <> c.svc
-                  AND p.raw NOT IN ('istio-ingressgateway.istio-system', 'loadgenerator', 'loadgenerator.ob', 'jaeger-all-in-one')
-                  AND p.svc NOT IN ('istio-ingressgateway.istio-system', 'loadgenerator', 'loadgenerator.ob', 'jaeger-all-in-one')
-                  AND c.raw NOT IN ('istio-ingressgateway.istio-system', 'loadgenerator', 'loadgenerator.ob', 'jaeger-all-in-one')
-                  AND c.svc NOT IN ('istio-ingressgateway.istio-system', 'loadgenerator', 'loadgenerator.ob', 'jaeger-all-in-one')
-            )
-            SELECT run_id, day, searched_service,
-                   CAST((start_us - (start_us % 60000000)) / 1000000 AS BIGINT) AS timestamp_bucket_s,
-                   caller_service, callee_service,
-                   count(*) AS call_count, CAST(sum(error) AS BIGINT) AS error_count,
-                   avg(duration_ms) AS latency_mean_ms, quantile_cont(duration_ms, 0.95) AS latency_p95_ms,
-                   max(duration_ms) AS latency_max_ms
-            FROM calls
-            GROUP BY run_id, day, searched_service, timestamp_bucket_s, caller_service, callee_service
-        ), bounds AS (
-            SELECT run_id,
-                   CAST(ceil(epoch_us(TRY_CAST(inject_start_utc AS TIMESTAMPTZ)) / 60000000.0) AS BIGINT) * 60 + 60 AS effective_start_s,
-                   CAST(ceil(epoch_us(TRY_CAST(inject_end_utc AS TIMESTAMPTZ)) / 60000000.0) AS BIGINT) * 60 - 60 AS effective_end_s
-            FROM runs
-            WHERE TRY_CAST(inject_start_utc AS TIMESTAMPTZ) IS NOT NULL AND TRY_CAST(inject_end_utc AS TIMESTAMPTZ) IS NOT NULL
-        ), trimmed AS (
-            SELECT e.* FROM edges e JOIN bounds b ON e.run_id = b.run_id
-            WHERE e.timestamp_bucket_s BETWEEN b.effective_start_s AND b.effective_end_s
-        ), roles AS (
-            SELECT run_id, day, timestamp_bucket_s, callee_service AS service, TRUE AS up, call_count, latency_mean_ms, latency_max_ms
-            FROM trimmed
-            UNION ALL
-            SELECT run_id, day, timestamp_bucket_s, caller_service AS service, FALSE AS up, call_count, latency_mean_ms, latency_max_ms
-            FROM trimmed
-        )
-        SELECT run_id, day, timestamp_bucket_s, service,
-               CAST(coalesce(sum(call_count) FILTER (WHERE up), 0) AS DOUBLE) AS upstream_total_calls,
-               CAST(count(*) FILTER (WHERE up) AS DOUBLE) AS upstream_service_count,
-               coalesce(sum(call_count * latency_mean_ms) FILTER (WHERE up) / sum(call_count) FILTER (WHERE up), 0.0) AS upstream_latency_mean_ms,
-               coalesce(max(latency_max_ms) FILTER (WHERE up), 0.0) AS upstream_latency_max_ms,
-               CAST(coalesce(sum(call_count) FILTER (WHERE NOT up), 0) AS DOUBLE) AS downstream_total_calls,
-               CAST(count(*) FILTER (WHERE NOT up) AS DOUBLE) AS downstream_service_count,
-               coalesce(sum(call_count * latency_mean_ms) FILTER (WHERE NOT up) / sum(call_count) FILTER (WHERE NOT up), 0.0) AS downstream_latency_mean_ms,
-               coalesce(max(latency_max_ms) FILTER (WHERE NOT up), 0.0) AS downstream_latency_max_ms,
-               CAST(coalesce(list_sort(list(call_count) FILTER (WHERE up), 'DESC')[1], 0) AS DOUBLE) AS top1_upstream_calls,
-               CAST(coalesce(list_sort(list(call_count) FILTER (WHERE up), 'DESC')[2], 0) AS DOUBLE) AS top2_upstream_calls,
-               CAST(coalesce(list_sort(list(call_count) FILTER (WHERE up), 'DESC')[3], 0) AS DOUBLE) AS top3_upstream_calls,
-               CAST(coalesce(list_sort(list(call_count) FILTER (WHERE NOT up), 'DESC')[1], 0) AS DOUBLE) AS top1_downstream_calls,
-               CAST(coalesce(list_sort(list(call_count) FILTER (WHERE NOT up), 'DESC')[2], 0) AS DOUBLE) AS top2_downstream_calls,
-               CAST(coalesce(list_sort(list(call_count) FILTER (WHERE NOT up), 'DESC')[3], 0) AS DOUBLE) AS top3_downstream_calls
-        FROM roles
-        GROUP BY run_id, day, timestamp_bucket_s, service
-    ), calendar AS (
-        WITH s AS (
-            SELECT run_id, day, "window", metric, unnest(series) AS s, generate_subscripts(series, 1) AS series_pos
-            FROM metric_files
-        ), p AS (
-            SELECT run_id, day, "window", metric, series_pos, s.labels AS labels,
-                   to_json(map_from_entries(list_sort(s.labels))) AS series_key,
-                   unnest(s.points) AS pt, generate_subscripts(s.points, 1) AS point_pos
-            FROM s
-        ), samples AS (
-            SELECT run_id, day, metric, series_key, CAST(trunc(pt.ts) AS BIGINT) AS ts_s,
-                   arg_max(pt.value, struct_pack(w := "window", sp := series_pos, pp := point_pos)) AS value,
-                   any_value(labels) AS labels
-            FROM p WHERE pt.ts IS NOT NULL
-            GROUP BY run_id, day, metric, series_key, CAST(trunc(pt.ts) AS BIGINT)
-        ), cells AS (
-            SELECT run_id, day, metric, series_key, ts_s, value,
-                   coalesce(list_filter(labels, lambda e: e.key = CASE metric
-                       WHEN 'service_in_rps' THEN 'destination_workload'
-                       WHEN 'service_out_rps' THEN 'source_workload'
-                       WHEN 'service_latency_mean_ms' THEN 'destination_workload'
-                       WHEN 'service_latency_p95_ms' THEN 'destination_workload'
-                       WHEN 'service_latency_p99_ms' THEN 'destination_workload'
-                       WHEN 'service_error_rate' THEN 'destination_workload'
-                       WHEN 'service_timeout_rate' THEN 'destination_workload'
-                       WHEN 'cpu_cores' THEN 'deployment'
-                       WHEN 'memory_working_set_bytes' THEN 'deployment'
-                       WHEN 'replicas_spec' THEN 'deployment'
-                       WHEN 'replicas_available' THEN 'deployment'
-                       WHEN 'cpu_throttling_ratio' THEN 'deployment'
-                       WHEN 'active_node_count' THEN 'deployment'
-                   END)[-1].value, '') AS raw,
-                   CASE metric
-                       WHEN 'service_in_rps' THEN 'service_in_rps'
-                       WHEN 'service_out_rps' THEN 'service_out_rps'
-                       WHEN 'service_latency_mean_ms' THEN 'service_latency_mean_ms'
-                       WHEN 'service_latency_p95_ms' THEN 'service_latency_p95_ms'
-                       WHEN 'service_latency_p99_ms' THEN 'service_latency_p99_ms'
-                       WHEN 'service_error_rate' THEN 'service_error_rate'
-                       WHEN 'service_timeout_rate' THEN 'service_timeout_rate'
-                       WHEN 'cpu_cores' THEN 'cpu_cores'
-                       WHEN 'memory_working_set_bytes' THEN 'memory_working_set_bytes'
-                       WHEN 'replicas_spec' THEN 'replica_count'
-                       WHEN 'replicas_available' THEN 'ready_replica_count'
-                       WHEN 'cpu_throttling_ratio' THEN 'cpu_throttling_ratio'
-                       WHEN 'active_node_count' THEN 'active_node_count'
-                   END AS col
-            FROM samples
-        ), named AS (
-            SELECT *, CASE WHEN suffix(raw, '.ob') THEN left(raw, length(raw) - 3) ELSE raw END AS service
-            FROM cells WHERE col IS NOT NULL
-        ), kept AS (
-            SELECT run_id, day, (ts_s // 60) * 60 AS timestamp_bucket_s, service, col,
-                   arg_max(value, struct_pack(k := series_key, t := ts_s)) AS value
-            FROM named
-            WHERE service <> ''
-              AND raw NOT IN ('istio-ingressgateway.istio-system', 'loadgenerator', 'loadgenerator.ob', 'jaeger-all-in-one')
-              AND service NOT IN ('istio-ingressgateway.istio-system', 'loadgenerator', 'loadgenerator.ob', 'jaeger-all-in-one')
-            GROUP BY run_id, day, (ts_s // 60) * 60, service, col
-        )
-        SELECT timestamp_bucket_s,
-               strftime(make_timestamp(timestamp_bucket_s * 1000000), '%Y-%m-%dT%H:%M:%SZ') AS timestamp_bucket_utc,
-               CAST(h AS INTEGER) AS hour_of_day, CAST(d AS INTEGER) AS day_of_week,
-               CAST(h * 60 + mi AS INTEGER) AS minute_of_day,
-               CASE WHEN sin(2 * pi() * h / 24) = 0 THEN 0.0 ELSE sin(2 * pi() * h / 24) END AS hour_sin,
-               CASE WHEN cos(2 * pi() * h / 24) = 0 THEN 0.0 ELSE cos(2 * pi() * h / 24) END AS hour_cos,
-               CASE WHEN sin(2 * pi() * d / 7) = 0 THEN 0.0 ELSE sin(2 * pi() * d / 7) END AS dow_sin,
-               CASE WHEN cos(2 * pi() * d / 7) = 0 THEN 0.0 ELSE cos(2 * pi() * d / 7) END AS dow_cos,
-               CASE WHEN d >= 5 THEN 1 ELSE 0 END AS is_weekend
-        FROM (
-            SELECT timestamp_bucket_s,
-                   hour(make_timestamp(timestamp_bucket_s * 1000000)) AS h,
-                   minute(make_timestamp(timestamp_bucket_s * 1000000)) AS mi,
-                   isodow(make_timestamp(timestamp_bucket_s * 1000000)) - 1 AS d
-            FROM (SELECT DISTINCT CAST(timestamp_bucket_s AS BIGINT) AS timestamp_bucket_s FROM kept)
-        )
-    ), idx AS (
-        WITH bounds AS (
-            SELECT run_id,
-                   CAST(ceil(epoch_us(TRY_CAST(inject_start_utc AS TIMESTAMPTZ)) / 60000000.0) AS BIGINT) * 60 + 60 AS effective_start_s,
-                   CAST(ceil(epoch_us(TRY_CAST(inject_end_utc AS TIMESTAMPTZ)) / 60000000.0) AS BIGINT) * 60 - 60 AS effective_end_s
-            FROM runs
-            WHERE TRY_CAST(inject_start_utc AS TIMESTAMPTZ) IS NOT NULL AND TRY_CAST(inject_end_utc AS TIMESTAMPTZ) IS NOT NULL
-        ), s AS (
-            SELECT run_id, day, "window", metric, unnest(series) AS s, generate_subscripts(series, 1) AS series_pos
-            FROM metric_files
-        ), p AS (
-            SELECT run_id, day, "window", metric, series_pos, s.labels AS labels,
-                   to_json(map_from_entries(list_sort(s.labels))) AS series_key,
-                   unnest(s.points) AS pt, generate_subscripts(s.points, 1) AS point_pos
-            FROM s
-        ), samples AS (
-            SELECT run_id, day, metric, series_key, CAST(trunc(pt.ts) AS BIGINT) AS ts_s,
-                   arg_max(pt.value, struct_pack(w := "window", sp := series_pos, pp := point_pos)) AS value,
-                   any_value(labels) AS labels
-            FROM p WHERE pt.ts IS NOT NULL
-            GROUP BY run_id, day, metric, series_key, CAST(trunc(pt.ts) AS BIGINT)
-        ), cells AS (
-            SELECT run_id, day, metric, series_key, ts_s, value,
-                   coalesce(list_filter(labels, lambda e: e.key = CASE metric
-                       WHEN 'service_in_rps' THEN 'destination_workload'
-                       WHEN 'service_out_rps' THEN 'source_workload'
-                       WHEN 'service_latency_mean_ms' THEN 'destination_workload'
-                       WHEN 'service_latency_p95_ms' THEN 'destination_workload'
-                       WHEN 'service_latency_p99_ms' THEN 'destination_workload'
-                       WHEN 'service_error_rate' THEN 'destination_workload'
-                       WHEN 'service_timeout_rate' THEN 'destination_workload'
-                       WHEN 'cpu_cores' THEN 'deployment'
-                       WHEN 'memory_working_set_bytes' THEN 'deployment'
-                       WHEN 'replicas_spec' THEN 'deployment'
-                       WHEN 'replicas_available' THEN 'deployment'
-                       WHEN 'cpu_throttling_ratio' THEN 'deployment'
-                       WHEN 'active_node_count' THEN 'deployment'
-                   END)[-1].value, '') AS raw,
-                   CASE metric
-                       WHEN 'service_in_rps' THEN 'service_in_rps'
-                       WHEN 'service_out_rps' THEN 'service_out_rps'
-                       WHEN 'service_latency_mean_ms' THEN 'service_latency_mean_ms'
-                       WHEN 'service_latency_p95_ms' THEN 'service_latency_p95_ms'
-                       WHEN 'service_latency_p99_ms' THEN 'service_latency_p99_ms'
-                       WHEN 'service_error_rate' THEN 'service_error_rate'
-                       WHEN 'service_timeout_rate' THEN 'service_timeout_rate'
-                       WHEN 'cpu_cores' THEN 'cpu_cores'
-                       WHEN 'memory_working_set_bytes' THEN 'memory_working_set_bytes'
-                       WHEN 'replicas_spec' THEN 'replica_count'
-                       WHEN 'replicas_available' THEN 'ready_replica_count'
-                       WHEN 'cpu_throttling_ratio' THEN 'cpu_throttling_ratio'
-                       WHEN 'active_node_count' THEN 'active_node_count'
-                   END AS col
-            FROM samples
-        ), named AS (
-            SELECT *, CASE WHEN suffix(raw, '.ob') THEN left(raw, length(raw) - 3) ELSE raw END AS service
-            FROM cells WHERE col IS NOT NULL
-        ), kept AS (
-            SELECT run_id, day, (ts_s // 60) * 60 AS timestamp_bucket_s, service, col,
-                   arg_max(value, struct_pack(k := series_key, t := ts_s)) AS value
-            FROM named
-            WHERE service <> ''
-              AND raw NOT IN ('istio-ingressgateway.istio-system', 'loadgenerator', 'loadgenerator.ob', 'jaeger-all-in-one')
-              AND service NOT IN ('istio-ingressgateway.istio-system', 'loadgenerator', 'loadgenerator.ob', 'jaeger-all-in-one')
-            GROUP BY run_id, day, (ts_s // 60) * 60, service, col
-        )
-        SELECT run_id, service, CAST(row_number() OVER (PARTITION BY run_id ORDER BY service) - 1 AS INTEGER) AS service_idx
-        FROM (
-            SELECT DISTINCT k.run_id, k.service
-            FROM kept k JOIN bounds b ON k.run_id = b.run_id
-            WHERE k.timestamp_bucket_s BETWEEN b.effective_start_s AND b.effective_end_s
-        )
-    ), catalog AS (
-        SELECT run_id,
-               CASE WHEN scenario_id IS NULL THEN 'None' ELSE trim(scenario_id) END AS scenario_id,
-               status,
-               epoch_us(TRY_CAST(inject_start_utc AS TIMESTAMPTZ)) AS inject_start_us,
-               epoch_us(TRY_CAST(inject_end_utc AS TIMESTAMPTZ)) AS inject_end_us,
-               workers, profile
-        FROM runs
-        WHERE TRY_CAST(inject_start_utc AS TIMESTAMPTZ) IS NOT NULL AND TRY_CAST(inject_end_utc AS TIMESTAMPTZ) IS NOT NULL
-    ), trimmed AS (
-        SELECT p.* FROM pivoted p JOIN bounds b ON p.run_id = b.run_id
-        WHERE p.timestamp_bucket_s BETWEEN b.effective_start_s AND b.effective_end_s
-    ), with_deps AS (
-        SELECT p.*,
-               coalesce(d.upstream_total_calls, 0.0) AS upstream_total_calls,
-               coalesce(d.upstream_service_count, 0.0) AS upstream_service_count,
-               coalesce(d.upstream_latency_mean_ms, 0.0) AS upstream_latency_mean_ms,
-               coalesce(d.upstream_latency_max_ms, 0.0) AS upstream_latency_max_ms,
-               coalesce(d.downstream_total_calls, 0.0) AS downstream_total_calls,
-               coalesce(d.downstream_service_count, 0.0) AS downstream_service_count,
-               coalesce(d.downstream_latency_mean_ms, 0.0) AS downstream_latency_mean_ms,
-               coalesce(d.downstream_latency_max_ms, 0.0) AS downstream_latency_max_ms,
-               coalesce(d.top1_upstream_calls, 0.0) AS top1_upstream_calls,
-               coalesce(d.top2_upstream_calls, 0.0) AS top2_upstream_calls,
-               coalesce(d.top3_upstream_calls, 0.0) AS top3_upstream_calls,
-               coalesce(d.top1_downstream_calls, 0.0) AS top1_downstream_calls,
-               coalesce(d.top2_downstream_calls, 0.0) AS top2_downstream_calls,
-               coalesce(d.top3_downstream_calls, 0.0) AS top3_downstream_calls
-        FROM trimmed p LEFT JOIN deps d
-          ON d.run_id = p.run_id AND d.day = p.day AND d.timestamp_bucket_s = p.timestamp_bucket_s AND d.service = p.service
-    ), earliest AS (
-        SELECT * FROM (
-            SELECT *, row_number() OVER (PARTITION BY run_id, timestamp_bucket_s, service ORDER BY day) AS rn FROM with_deps
-        ) WHERE rn = 1
-    )
-    SELECT f.timestamp_bucket_s, f.service,
-           f.service_in_rps, f.service_out_rps, f.service_latency_mean_ms, f.service_latency_p95_ms, f.service_latency_p99_ms, f.service_error_rate, f.service_timeout_rate, f.cpu_cores, f.memory_working_set_bytes, f.replica_count, f.ready_replica_count, f.cpu_throttling_ratio, f.active_node_count,
-           k.timestamp_bucket_utc, k.hour_of_day, k.day_of_week, k.minute_of_day, k.hour_sin, k.hour_cos, k.dow_sin, k.dow_cos, k.is_weekend,
-           f.upstream_total_calls, f.upstream_service_count, f.upstream_latency_mean_ms, f.upstream_latency_max_ms, f.downstream_total_calls, f.downstream_service_count, f.downstream_latency_mean_ms, f.downstream_latency_max_ms, f.top1_upstream_calls, f.top2_upstream_calls, f.top3_upstream_calls, f.top1_downstream_calls, f.top2_downstream_calls, f.top3_downstream_calls,
-           f.run_id, c.scenario_id, f.day, i.service_idx
-    FROM earliest f
-    LEFT JOIN calendar k ON k.timestamp_bucket_s = f.timestamp_bucket_s
-    LEFT JOIN catalog c ON c.run_id = f.run_id
-    LEFT JOIN idx i ON i.run_id = f.run_id AND i.service = f.service
+    {service_minute_features}
 ), dated AS (
     SELECT *, CAST(make_timestamp(timestamp_bucket_s * 1000000) AS DATE) AS utc_day FROM features
 ), latest AS (

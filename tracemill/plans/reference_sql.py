@@ -1,11 +1,13 @@
 """Reference SQL for jobs whose result plain SQL can state, used to check the jobs.
 
 Each statement runs over the input tables registered as views under their
-names (for instance in DuckDB) and returns the job's columns.
+names (for instance in DuckDB) and returns the job's columns. A line with the name of
+another statement in braces stands for that statement.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
@@ -79,4 +81,5 @@ def reference_sql(name: str) -> str:
     if name in SEVERAL_TABLES:
         parts = (f"SELECT *, '{part}' AS table_name FROM (\n{reference_sql(part).rstrip().rstrip(';')}\n)" for part in SEVERAL_TABLES[name])
         return "\nUNION ALL BY NAME\n".join(parts)
-    return (HERE / f"{SAME_AS_BATCH.get(name, name)}.sql").read_text()
+    text = (HERE / f"{SAME_AS_BATCH.get(name, name)}.sql").read_text()
+    return re.sub(r"^ *\{(\w+)\}$", lambda part: reference_sql(part[1]).rstrip(), text, flags=re.MULTILINE)
