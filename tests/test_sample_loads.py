@@ -13,7 +13,7 @@ NAN = float("nan")
 
 
 def made_up_samples():
-    """Two runs on different days, one with a gap of an hour; repeated rows, nulls, NaN and samples right on the window bounds."""
+    """Two runs on different days, one with gaps of an hour and of days; repeated rows, nulls, NaN and samples right on the window bounds."""
     rng = random.Random(4)
     rows = []
     for run, start, minutes in [("a", 1_700_000_033, 40), ("007", 1_700_500_000, 95)]:
@@ -23,7 +23,7 @@ def made_up_samples():
             value = rng.choice([None, NAN, 1.0, 2.0])
             rows += [(run, "up", [("pod", rng.choice("xy"))], (start + s) * 1000 + rng.choice([0, 1]), value)] * rng.choice([1, 1, 3])
         rows += [(run, "up", None, (start // 60 * 60 + 480 + d) * 1000, 5.0) for d in (-60, 0, 60)]
-    return rows + [("a", "up", [], -5, 1.0)]
+    return rows + [("a", "up", [], -5, 1.0), ("007", "up", [], 1_700_900_000_123, 1.0)]
 
 
 def plain(rows):

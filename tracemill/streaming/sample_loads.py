@@ -78,21 +78,42 @@ def load_increment(samples: DataFrame, runs: DataFrame, now_s: float | Column, l
     return True
 
 
-def replay_loads(samples: DataFrame, location: str, interval_s: int = 600, align_s: int = 60, **window) -> DataFrame:
+def _pass_over_gap(samples: DataFrame, behind: DataFrame, load_no: int, location: str, interval_s: int, align_s: int, lag_s: int) -> None:
+    """Note the loads from ``load_no`` on that would find nothing as one empty load, which moves the cursors to the end of the gap."""
+    later = samples.join(behind, "run_id").where("ts_ms > last_end_s * 1000").groupBy("run_id", "first_s").agg(F.min("ts_ms").alias("ts_ms"))
+    needed = F.ceil((F.ceil(F.col("ts_ms") / 1000 / align_s) * align_s + lag_s - F.col("first_s")) / interval_s)
+    empty = (later.agg(F.min(needed)).first()[0] or 0) - 1
+    if empty >= load_no:
+        end = (F.floor((F.col("first_s") + interval_s * empty - lag_s) / align_s) * align_s).cast("long")
+        none = F.lit(0).cast("long")
+        entry = behind.select("run_id", F.lit(empty).cast("long").alias("load_no"), F.col("last_end_s").alias("window_start_s"), end.alias("window_end_s"))
+        entry.select("*", none.alias("rows_read"), none.alias("rows_added")).coalesce(1).write.mode("append").parquet(f"{location}/loads")
+
+
+def replay_loads(samples: DataFrame, location: str, interval_s: int = 600, align_s: int = 60, lag_s: int = 120, **window) -> DataFrame:
     """Load stored samples as if they had come in live, one load for each ``interval_s``, and return the log of the loads that read any.
 
     Each run has its own clock, which starts at its first sample's minute. A run is loaded until a window reaches its newest sample.
-    Samples from before 1970 are left out. A replay that was stopped goes on with the first load that didn't finish.
+    Loads that would find nothing are passed over, so a gap of days costs no more than one of minutes. Samples from before 1970 are
+    left out. A replay that was stopped goes on with the first load that didn't finish.
     """
-    spark = samples.sparkSession
     samples = samples.where("ts_ms >= 0")
-    first = F.floor(F.min("ts_ms") / 1000 / align_s) * align_s
+    first = (F.floor(F.min("ts_ms") / 1000 / align_s) * align_s).cast("long")
     extent = materialize(samples.groupBy("run_id").agg(first.alias("first_s"), F.max("ts_ms").alias("newest_ms")))
-    while True:
-        log = finished_loads(spark, location)
+
+    def state() -> tuple[int, bool, DataFrame]:
+        """Number of the last load, whether it found nothing, and the runs that aren't up to date."""
+        log = finished_loads(samples.sparkSession, location)
+        last = log.groupBy("load_no").agg(F.sum("rows_read").alias("n")).orderBy(F.desc("load_no")).first()
         behind = extent.join(saved_cursors(log), "run_id", "left").where("last_end_s is null or last_end_s * 1000 < newest_ms")
-        load_no = (log.agg(F.max("load_no")).first()[0] or 0) + 1
-        if not load_increment(samples, behind, F.col("first_s") + interval_s * load_no, location, align_s=align_s, **window):
+        return (last.load_no, last.n == 0, behind) if last else (0, False, behind)
+
+    while True:
+        done, idle, behind = state()
+        if idle:
+            _pass_over_gap(samples, behind, done + 1, location, interval_s, align_s, lag_s)
+            done, _, behind = state()
+        if not load_increment(samples, behind, F.col("first_s") + interval_s * (done + 1), location, align_s=align_s, lag_s=lag_s, **window):
             break
     discard(extent)
-    return finished_loads(spark, location).where("rows_read > 0")
+    return finished_loads(samples.sparkSession, location).where("rows_read > 0")
