@@ -89,24 +89,29 @@ def regularize_schedule(points: DataFrame) -> DataFrame:
     )
 
 
+def users_at(moments: DataFrame, regular: DataFrame) -> DataFrame:
+    """Add ``target_users``: what the schedule plans at ``elapsed_s``; the last slot holds after the schedule ends.
+
+    ``moments`` has ``schedule_file``, ``elapsed_s`` and ``duration_s``; at or after the duration the target is null, and
+    moments whose schedule is missing are left out. The lookup is an equi-join on the slot number, not a range join.
+    """
+    shape = regular.groupBy("schedule_file").agg(F.max("slot").alias("last_slot"), F.max("step_s").alias("step_s"))
+    slot = F.least(F.floor(F.col("elapsed_s") / F.col("step_s")), F.col("last_slot")).cast("int")
+    slotted = moments.join(shape, "schedule_file").withColumn("slot", slot).drop("last_slot", "step_s")
+    planned = slotted.join(regular.select("schedule_file", "slot", "users"), ["schedule_file", "slot"], "left")
+    target = F.when(F.col("elapsed_s") < F.col("duration_s"), F.col("users")).cast("int")
+    return planned.withColumn("target_users", target).drop("slot", "users")
+
+
 def run_target_users(catalog_with_schedule: DataFrame, regular: DataFrame) -> DataFrame:
-    """Planned users at each minute of elapsed run time; the last slot holds after the schedule ends.
+    """Planned users at each minute of elapsed run time.
 
     ``catalog_with_schedule`` has ``run_id, schedule_file, inject_start_us,
     inject_end_us``. Minutes run from 0 to ``ceil(duration / 60)``; at or after
-    the duration the target is null. The schedule lookup is an equi-join on the
-    slot number, not a range join.
+    the duration the target is null.
     """
     dur = ((F.col("inject_end_us") - F.col("inject_start_us")) / 1_000_000).cast("long")
     runs = catalog_with_schedule.select("run_id", "schedule_file", dur.alias("duration_s"))
-    shape = regular.groupBy("schedule_file").agg(F.max("slot").alias("last_slot"), F.max("step_s").alias("step_s"))
-    r = runs.join(shape, "schedule_file")
-    minutes = r.select(
-        "run_id", "schedule_file", "duration_s", "last_slot", "step_s",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("duration_s") / 60.0).cast("long"))).alias("k"),
-    ).withColumn("elapsed_s", F.col("k") * 60)
-    slot = F.least(F.floor(F.col("elapsed_s") / F.col("step_s")), F.col("last_slot")).cast("int")
-    m = minutes.withColumn("slot", slot)
-    j = m.join(regular.select("schedule_file", "slot", "users"), ["schedule_file", "slot"], "left")
-    target = F.when(F.col("elapsed_s") >= F.col("duration_s"), F.lit(None)).otherwise(F.col("users"))
-    return j.select("run_id", F.col("elapsed_s").cast("long").alias("elapsed_s"), target.cast("int").alias("target_users"))
+    minute = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("duration_s") / 60.0).cast("long")))
+    minutes = runs.select("*", minute.alias("k")).withColumn("elapsed_s", (F.col("k") * 60).cast("long"))
+    return users_at(minutes, regular).select("run_id", "elapsed_s", "target_users")

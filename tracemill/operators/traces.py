@@ -107,11 +107,11 @@ def span_service_names(spans: DataFrame, traces: DataFrame, namespace: str = "ob
     The span's process id is looked up in the merged process table of its trace;
     an unknown or null process, or a null name, gives ``''``.
     """
-    named = _with_services(named_spans(spans), merged_trace_processes(traces), namespace)
+    named = with_services(named_spans(spans), merged_trace_processes(traces), namespace)
     return named.select(*SPAN_KEY, "service_raw", "service")
 
 
-def _with_services(named: DataFrame, procs: DataFrame, namespace: str) -> DataFrame:
+def with_services(named: DataFrame, procs: DataFrame, namespace: str) -> DataFrame:
     """Add ``service_raw`` and ``service`` to span rows from their trace's merged processes."""
     joined = named.join(procs, on=TRACE_KEY + ["process_id"], how="left")
     raw = F.coalesce(F.col("service_name"), F.lit(""))
@@ -277,7 +277,7 @@ def service_own_time_minute(spans: DataFrame, traces: DataFrame, namespace: str
     new = F.col("end") - F.greatest("start", F.max("end").over(earlier))
     waited = inside.where("end > start").withColumn("new", F.greatest(new, F.lit(0))).groupBy(*parent_key).agg(F.sum("new").alias("waited_us"))
 
-    served = _with_services(timed, merged_trace_processes(traces), namespace)
+    served = with_services(timed, merged_trace_processes(traces), namespace)
     own = served.join(waited.withColumnRenamed("parent_span_id", "span_id"), SPAN_KEY, "left")
     return (
         own.withColumn("timestamp_bucket_s", minute_of_micros("start_time_us"))

@@ -163,6 +163,16 @@ def service_minute_features(spark: SparkSession, root: str) -> DataFrame:
     return prepare(spark, root, materialized=True).features
 
 
+def service_minute_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The metric columns of the main modelling table, from the metric exports alone, with each run's scenario."""
+    catalog = run_catalog(spark, root)
+    files = read_table(spark, root, "metric_files").where(F.col("metric").isin(*feat.METRIC_SPEC_NAMES))
+    pivot = feat.pivot_service_minutes(mx.dedup_points(mx.flatten_points(files, feat.service_label_of_metric()), ["label_value"]))
+    trimmed = feat.trim_to_bounds(pivot, rn.run_effective_bounds(catalog))
+    kept = feat.earliest_day(trimmed, ["run_id", "timestamp_bucket_s", "service"], ["day"])
+    return kept.join(catalog.select("run_id", "scenario_id"), "run_id", "left")
+
+
 def service_call_edge_minute(spark: SparkSession, root: str) -> DataFrame:
     """The final caller-to-callee edge table per run and minute."""
     return prepare(spark, root, materialized=True).edge_table

@@ -65,6 +65,11 @@ CHECKED_JOBS = (
     "canonical_metric_series",
     "telemetry_time_range",
     "stable_metric_increment",
+    "compare_runs",
+    "plan_service_capacity",
+    "find_failure_origins",
+    "find_latency_drivers",
+    "build_forecast_samples",
 )
 
 # Streams whose final result equals a batch job share that job's statement.
