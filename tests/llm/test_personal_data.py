@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from tracemill.llm.personal_data import document_personal_data, find_personal_data
+from tracemill.llm.personal_data import document_personal_data, find_personal_data, revealing_words
 
 SCHEMA = "doc_id long, text string"
 FORMS = {
@@ -58,23 +58,42 @@ def test_words_that_give_a_value_away(spark):
     got = {r.doc_id: r.words for r in find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert len(got) == 67
     for i in (0, 1, 2, 3, 4, 100):
-        assert [texts[i % 100][w.start : w.end] for w in got[i]] == ["Zanzibar"]
+        assert [texts[i % 100][w.start : w.end] for w in got[i]] == [f"filler{chr(97 + i % 100)}", "Zanzibar"]
     assert not any(got[i] for i in range(5, 65))
 
 
+def test_revealing_words_match_plain_python(spark):
+    rng = random.Random(4)
+    words, mails = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(12) for j in range(12)], [f"m{i}@x.org" for i in range(25)]
+    texts = []
+    for _ in range(260):
+        chosen = rng.sample(words, rng.randrange(1, 4)) + [m for m in rng.sample(mails, 2) if rng.random() < 0.4]
+        chosen += [f"of{chr(97 + mails.index(m))}" for m in chosen if m in mails and rng.random() < 0.8]
+        texts.append(" ".join(chosen))
+    texts += ["rare friend m99@x.org", "alone without", *texts[:40], None, ""]
+    held = {t: ({w for w in t.split() if "@" not in w}, {w for w in t.split() if "@" in w}) for t in texts if t}
+    want = set()
+    for word in {w for ws, _ in held.values() for w in ws}:
+        having = [values for ws, values in held.values() if word in ws]
+        if any(sum(v in values for values in having) + 0.5 >= 0.75 * (len(having) + 1) for v in set().union(*having)):
+            want.add(word)
+    got = [r.word for r in revealing_words(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()]
+    assert sorted(got) == sorted(want) and {"rare", "friend"} < want and "alone" not in want and len(want) < 100
+
+
 def test_words_are_counted_and_generalised_in_whole_texts(spark):
     far = " and so on" * 30
-    texts = [f"Bo{far} {i} write to boss@x.org Common {chr(97 + i)}{chr(97 + i)}" for i in range(4)]
+    texts = [f"Bo{far} {i} write to boss@x.org Common" for i in range(12)]
     texts += [f"only BO, not Bob and bo@y.org{far} number {i} of bo" for i in range(2)]
-    texts += [f"Common text{far} number {i}" for i in range(200)]
+    texts += [f"Common text only not Bob of{far} number {i}" for i in range(200)]
     got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()}
-    for i in range(4):
+    for i in range(12):
         assert [(w.start, w.end) for w in got[i].words if w.value == "Bo"] == [(0, 2)]
-        assert got[i].text.startswith(f"[word]{far} {i} ") and "[email]" in got[i].text and "Common" in got[i].text
-    for i in (4, 5):
+        assert got[i].text == f"[word]{far} {i} [word] [word] [email] Common"
+    for i in (12, 13):
         assert [w.value for w in got[i].words] == ["BO", "bo"]
-        assert got[i].text == f"only [word], not Bob and [email]{far} number {i - 4} of [word]"
-    assert all(got[i].words is None and got[i].text == texts[i] for i in range(6, 206))
+        assert got[i].text == f"only [word], not Bob and [email]{far} number {i - 12} of [word]"
+    assert all(got[i].words is None and got[i].text == texts[i] for i in range(14, 214))
 
 
 def test_very_long_texts_and_empty_table(spark):

@@ -2,9 +2,9 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their
 form. Words that keep occurring in the same documents as an address or number may reveal
-it even after it has been removed. How strongly they do is measured over all texts of the
-corpus as the share of the value's information content that the word carries (pointwise
-mutual information over information content). Words above a threshold are marked wherever
+it even after it has been removed. How strongly they do is estimated over all texts of the
+corpus: the fewer bits it takes to name the value once the word is known, the more the word
+gives away. Words above a threshold are marked wherever
 they occur, and the text is returned with values and such words replaced by their kind.
 """
 
@@ -30,9 +30,8 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: What words consist of, as part of a character class.
 _LETTERS = r"\p{L}\p{M}"
 
-#: Share of a value's information that a word has to carry, and the different texts that have to show it.
-DISCLOSURE = 0.8
-TEXTS = 3
+#: How likely a value has to be in a text that holds a word for the word to give it away: at most 0.415 bits are then left to learn.
+DISCLOSURE = 0.75
 
 
 def _valid(kind: str, span: Column) -> Column:
@@ -80,28 +79,36 @@ def _lower_words(text: Column) -> Column:
     return F.array_distinct(F.transform(distinct_words(without_addresses(text)), lambda w: F.lower(w)))
 
 
-def revealing_words(docs: DataFrame, disclosure: float = DISCLOSURE, least: int = TEXTS) -> DataFrame:
+def _gives_away(n_both: str, disclosure: float) -> Column:
+    """Whether a value found in ``n_both`` of a word's ``n_word`` texts is likely enough, by the estimator that adds half a text to either outcome."""
+    return F.col(n_both) + 0.5 >= disclosure * (F.col("n_word") + 1)
+
+
+def revealing_words(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Every ``word`` (in lower case) that gives some value away.
 
-    Counted are the different texts that hold a value, a word, or both; copies count once, and words inside
-    an e-mail address do not count. With N texts in all, a word carries log(N * n(value, word) / (n(value) * n(word)))
-    of the value's log(N / n(value)). At least ``least`` texts have to hold both.
+    Counted are the different texts that hold a word, and those of them that hold the value too; copies count once, and words inside
+    an e-mail address do not count. The estimate depends on the word's own texts alone, so it is as strict in a large corpus as in
+    a small one, and a word found in a single text gives away the values there. Values that
+    always occur together are compared as one.
     """
     texts = docs.where("text != ''").select("text", F.xxhash64("text").alias("text_hash"))
-    values = F.array_distinct(F.transform(_joined({k: F.col(k) for k in KINDS}), lambda s: F.sha2(s["value"], 256)))
+    values = F.array_distinct(F.transform(_joined({k: F.col(k) for k in KINDS}), lambda s: F.xxhash64(s["value"])))
     holders = find_by_form(texts).select("text_hash", "text", values.alias("values")).where(F.size("values") > 0)
     holders = materialize(holders.select("text_hash", "values", _lower_words(F.col("text")).alias("words")).dropDuplicates(["text_hash"]))
-    held = holders.select("text_hash", F.explode("values").alias("value"))
-    repeated = materialize(held.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= least))
-    pairs = holders.select("words", F.explode("values").alias("value")).join(repeated, "value").select("value", "n_value", F.explode("words").alias("word"))
-    both = materialize(pairs.groupBy("value", "n_value", "word").agg(F.count("*").alias("together")).where(F.col("together") >= least))
+    beside = holders.select("text_hash", F.explode("words").alias("word"))
 
-    total = texts.agg(F.count_distinct("text_hash")).first()[0]
     once = texts.dropDuplicates(["text_hash"]).select(F.explode(_lower_words(F.col("text"))).alias("word"))
-    of_word = once.groupBy("word").agg(F.count("*").alias("n_word")).where(F.col("n_word") >= least)
-    shared = F.log(total * F.col("together") / (F.col("n_value") * F.col("n_word")))
-    telling = both.join(of_word, "word").where(shared >= disclosure * F.log(F.lit(total) / F.col("n_value"))).where(F.col("n_value") < total)
-    return telling.select("word").distinct()
+    of_word = once.groupBy("word").agg(F.count("*").alias("n_word"))
+    near_any = beside.groupBy("word").agg(F.count("*").alias("n_near")).join(of_word, "word").where(_gives_away("n_near", disclosure))
+    near_any = materialize(near_any.select("word", "n_word"))
+
+    held = holders.select("text_hash", F.explode("values").alias("value"))
+    sets = held.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor("text_hash").alias("texts")).where("n_value > 1")
+    repeated = sets.groupBy("n_value", "texts").agg(F.min("value").alias("value")).select("value")
+    pairs = held.join(repeated, "value").join(beside.join(near_any.where("n_word > 1"), "word"), "text_hash")
+    both = pairs.groupBy("value", "word", "n_word").agg(F.count("*").alias("n_both")).where(_gives_away("n_both", disclosure))
+    return near_any.where("n_word = 1").select("word").union(both.select("word")).distinct()
 
 
 def _generalised(text: Column, spans: Column) -> Column:
@@ -133,7 +140,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataF
     words = docs.select(F.col("doc_id").alias("of_id"), F.xxhash64("text").alias("of_text"), F.explode(_lower_words(F.col("text"))).alias("word"))
     told = materialize(words.join(telling, "word").groupBy("of_id", "of_text").agg(F.collect_set("word").alias("telling")))
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_text"))
-    joined = docs.join(told, same, "left").select("doc_id", "text", "telling")
+    joined = docs.join(told.hint("merge"), same, "left").select("doc_id", "text", "telling")
 
     plain = F.when(F.col("telling").isNotNull(), without_addresses(F.col("text")))
     written = F.filter(distinct_words(F.col("plain")), lambda w: F.array_contains("telling", F.lower(w)))
