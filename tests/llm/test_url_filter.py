@@ -1,9 +1,11 @@
 """Url rules, and blocks that follow redirects; all urls are made up for the tests."""
 
 import random
+import re
+from urllib.parse import urljoin
 
 from tracemill.llm.components import connected_components
-from tracemill.llm.url_filter import Rule, filter_urls
+from tracemill.llm.url_filter import RULES, Rule, filter_urls, page_links
 
 
 def pages(spark, rows):
@@ -59,6 +61,53 @@ def test_empty_table_and_extra_columns(spark):
     assert [tuple(r) for r in filter_urls(more.union(more)).collect()] == [(1, "a.org", "/", "org/", "allow")] * 2
 
 
+def plain_verdicts(rows):
+    def split(url):
+        host, path = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url).groups()
+        return host.lower(), path
+
+    def judge(host, path):
+        fits = [r for r in RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        return max(fits, key=lambda r: len(r.text)).action if fits else None
+
+    def address(url):
+        url = url.split("#")[0]
+        host, _ = split(url)
+        rest = url.split("://", 1)[1][len(host):]
+        return host + ("" if rest.startswith("/") else "/") + rest
+
+    group = {}
+    for _, url, target in rows:
+        if target:
+            a, b = address(url), address(urljoin(url, target))
+            merged = group.get(a, {a}) | group.get(b, {b})
+            group.update(dict.fromkeys(merged, merged))
+    out = {}
+    for i, url, _ in rows:
+        actions = {judge(*split("x://" + a)) for a in group.get(address(url), ())}
+        out[i] = judge(*split(url)) or ("block" if "block" in actions and "allow" not in actions else "allow")
+    return out
+
+
+def test_verdicts_match_plain_python(spark):
+    rng = random.Random(6)
+    hosts, paths = ["a.net", "b.com", "example.org", "c.io", "d.io", "w.b.com"], ["", "/", "/de/x", "/fr/y", "/es/", "/en/1", "/k/l/m", "/k/?q=1", "/k/n#f"]
+    url = lambda: f"http://{rng.choice(hosts)}{rng.choice(paths)}{rng.choice(['', '', str(rng.randrange(40))])}"
+    targets = [None, None, None, None, "x.html", "../up", "./same", "/de/x", "?q=2", "//c.io/k"]
+    tags = ['<link rel="canonical" href="{}">', "<LINK href='{}'\nrel=canonical />", '<meta content="0; url={}" http-equiv=refresh>', '<p><meta http-equiv="Refresh" content="3;URL={}"><p']
+    rows = [(i, url(), rng.choice([*targets, url()])) for i in range(300)]
+    html = [(i, u, rng.choice(tags).format(t) if t else "<link rel=icon href=/i>") for i, u, t in rows]
+    got = {i: v[3] for i, v in verdicts(filter_urls(pages(spark, html))).items()}
+    want = plain_verdicts(rows)
+    assert got == want and {"allow", "block"} == set(want.values())
+
+
+def test_every_link_counts_and_long_html_takes_linear_time(spark):
+    two = '<link rel=canonical href=/a><link rel=canonical href=/b><link rel=canonical href="mailto:x">'
+    rows = [(1, "http://h.io/", two), (2, "http://h.io/", '<link rel="x" ' * 200_000), (3, "http://h.io/", "<meta http-equiv=refresh " * 100_000 + "url=/c>")]
+    assert sorted(r.dst for r in page_links(pages(spark, rows)).collect()) == ["http://h.io/a", "http://h.io/b", "http://h.io/c"]
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(3)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(400, 440)] + [(5, None), (7, 7)]

@@ -38,9 +38,12 @@ RULES = (
 )
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_CANONICAL = r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
+#: A single link or meta tag. It ends before the next ``<``, so unclosed tags cost no more time than closed ones.
+_TAG = r"(?i)<(?:link|meta)\b[^<>]*>"
+_CANONICAL = r"(?i)^<link\b.*\brel\s*=\s*[\"']?canonical\b"
+_REFRESH = r"(?i)^<meta\b.*\bhttp-equiv\s*=\s*[\"']?refresh\b"
 _HREF = r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
-_REFRESH = r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
+_URL = r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)"
 
 
 def url_host(url: Column) -> Column:
@@ -68,28 +71,43 @@ def _action(rule: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _address(url: Column) -> Column:
-    """Name of a url among its aliases: host, path and query, so that schemes and fragments do not tell urls apart."""
-    return F.concat(url_host(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1))
+    """Name of a url among its aliases: host, path and query, so that schemes, fragments and a missing first slash do not tell urls apart."""
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
+    return F.concat(url_host(url), F.when((url_host(url) != "") & ~rest.startswith("/"), "/").otherwise(""), rest)
+
+
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(path, "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    step = lambda done, s: F.when(s == ".", done).when(s == "..", up(done)).otherwise(F.concat(done, F.array(s)))
+    ended = F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise("")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.array_join(F.aggregate(steps, F.array().cast("array<string>"), step), "/"), ended)).otherwise(path)
 
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Redirect and canonical-link edges ``(src, dst)`` that pages declare in their html, as absolute urls.
 
-    A target that starts with ``/`` is completed from the page's url; other relative targets are left out.
+    All canonical links and refresh tags of a page count, with their attributes in any order. Relative targets are completed
+    from the page's url; targets of other kinds, such as ``mailto:``, are left out.
     """
-    canonical = F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), _HREF, 1)
-    targets = F.array(canonical, F.regexp_extract("html", _REFRESH, 1))
-    site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    scheme = F.regexp_extract("url", r"(?s)^.*?:", 0)
-    found = pages.where("url like '%://%' and html is not null").select(
-        F.col("url").alias("src"), site.alias("site"), scheme.alias("scheme"), F.explode(targets).alias("target")
-    )
+    tags = pages.where("url like '%://%' and html is not null").select("url", F.explode(F.regexp_extract_all("html", F.lit(_TAG), F.lit(0))).alias("tag"))
+    tag = F.regexp_replace("tag", r"\s", " ")
+    target = F.when(tag.rlike(_CANONICAL), F.regexp_extract(tag, _HREF, 1)).when(tag.rlike(_REFRESH), F.regexp_extract(tag, _URL, 1))
+    found = tags.select("url", target.alias("target")).where("target != ''")
+    site, scheme = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0), F.regexp_extract("url", r"(?s)^.*?:", 0)
+    path, target = url_path(F.col("url")), F.col("target")
+    folder = F.coalesce(F.nullif(F.regexp_extract(path, r"(?s)^.*/", 0), F.lit("")), F.lit("/"))
+    asked = F.regexp_extract(target, r"[?#].*$", 0)
+    named = F.regexp_extract(target, r"^[^?#]*", 0)
     dst = (
-        F.when(F.col("target").startswith("//"), F.concat("scheme", "target"))
-        .when(F.col("target").startswith("/"), F.concat("site", "target"))
-        .when(F.col("target").contains("://"), F.col("target"))
+        F.when(target.startswith("//"), F.concat(scheme, target))
+        .when(target.startswith("/"), F.concat(site, _without_dots(named), asked))
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+        .when(named == "", F.concat(site, path, asked))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, named)), asked))
     )
-    return found.select("src", dst.alias("dst")).where("dst is not null")
+    return found.select(F.col("url").alias("src"), dst.alias("dst")).where("dst is not null")
 
 
 def blocked_aliases(links: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
