@@ -1,5 +1,6 @@
 """Repeated byte strings against plain Python."""
 
+import os
 import random
 from collections import Counter
 
@@ -36,5 +37,14 @@ def test_matches_plain_python(spark):
     assert sorted((r.doc_id, r.n_bytes, bytes(r.kept), sum(s.end - s.start for s in r.removed)) for r in got) == plain(rows)
 
 
+def test_intermediate_tables_are_deleted(spark):
+    """Of all tables written on the way, only the ranges to cut are still there when the result is read."""
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/materialized"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    cut = cut_repeated_bytes(spark.createDataFrame([(1, "ab" * 300), (2, "cd" * 90)], SCHEMA))
+    assert len(set(os.listdir(folder)) - before) == 1
+    assert {r.doc_id: len(r.kept) for r in cut.collect()} == {1: 0, 2: 180}
+
+
 def test_empty_table(spark):
     assert cut_repeated_bytes(spark.createDataFrame([], SCHEMA + ", spans int")).collect() == []

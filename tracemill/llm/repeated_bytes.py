@@ -4,25 +4,28 @@ Every 200-byte window is filed under the smallest hash among its 32-byte pieces,
 anchor, so equal windows have equal anchors at equal places. Neighbouring windows
 mostly share their anchor and form a run; only runs are exchanged. A run whose
 bytes occur elsewhere is repeated as a whole. Where runs with the same anchor differ, as at the
-edges of a copied passage, their windows are compared one by one.
+edges of a copied passage, blocks of neighbouring windows are compared first by the bytes that all windows of
+a block share, and only where these occur twice are windows compared one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import materialize, read_table
+from ..sources.tables import discard, materialize, read_table
 from .batches import small_batches
 from .shingles import powers, mix, text_bytes
 
 MATCH_BYTES = 200
 PIECE_BYTES = 32
 _PIECES = MATCH_BYTES - PIECE_BYTES + 1
+#: Neighbouring windows whose shared bytes are compared before the windows are.
+BLOCK_WINDOWS = 16
 
 
 class RangeHashes:
@@ -53,16 +56,17 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of windows with the same anchor: document, first and last window, and hashes of the anchor and of all their bytes."""
+    """Runs of windows with the same anchor: document, first and last window, place of the anchor, and hashes of the anchor and of all their bytes."""
     n_windows = np.maximum(np.diff(offsets) - MATCH_BYTES + 1, 0)
     doc = np.repeat(np.arange(len(n_windows)), n_windows)
     if not len(doc):
         none = np.zeros(0, np.int64)
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     window = np.arange(len(doc)) + np.repeat(offsets[:-1] - np.cumsum(n_windows) + n_windows, n_windows)
     hashes = RangeHashes(data)
     pieces = hashes.all_of(PIECE_BYTES)
-    place = np.uint64((1 << len(data).bit_length()) - 1)
+    # The same bits for all batches but those of one very long text, so that equal windows settle on the same anchor.
+    place = np.uint64((1 << max(24, len(data).bit_length())) - 1)
     smallest = sliding_minimum((pieces & ~place) | np.arange(len(pieces), dtype=np.uint64), _PIECES)
     anchor = (smallest[window] & place).astype(np.int64)
     head = np.ones(len(doc), bool)
@@ -70,22 +74,23 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     at = np.flatnonzero(head)
     first, last, anchor = window[at], window[np.append(at[1:], len(doc)) - 1], anchor[at]
     whole = mix(hashes(first, last + MATCH_BYTES) + (anchor - first).astype(np.uint64) + ((last - first) << 20).astype(np.uint64))
-    return doc[at], first - offsets[doc[at]], last - offsets[doc[at]], pieces[anchor].view(np.int64), whole.view(np.int64)
+    begin = offsets[doc[at]]
+    return doc[at], first - begin, last - begin, anchor - begin, pieces[anchor].view(np.int64), whole.view(np.int64)
 
 
 def document_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``first`` and ``last`` window, ``anchor`` and ``whole`` (hash of all bytes) of every run."""
+    """``doc_id``, ``text_hash``, ``first`` and ``last`` window, place (``at``) and hash (``anchor``) of the anchor, and ``whole`` (hash of all bytes) of every run."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             doc, *rest = window_runs(*text_bytes(batch.column("text")))
             of = pa.array(doc)
             columns = [batch.column("doc_id").take(of), batch.column("text_hash").take(of), *map(pa.array, rest)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "first", "last", "anchor", "whole"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "first", "last", "at", "anchor", "whole"])
 
     read = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     kind = read.schema["doc_id"].dataType.simpleString()
-    return read.mapInArrow(cut, f"doc_id {kind}, text_hash long, first long, last long, anchor long, whole long")
+    return read.mapInArrow(cut, f"doc_id {kind}, text_hash long, first long, last long, at long, anchor long, whole long")
 
 
 def attach(docs: DataFrame, lists: DataFrame, column: str) -> DataFrame:
@@ -96,40 +101,84 @@ def attach(docs: DataFrame, lists: DataFrame, column: str) -> DataFrame:
     return read.join(of.hint("merge"), same, "left").select("doc_id", "text_hash", "text", column)
 
 
-def single_windows(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``at`` and ``hash`` of every window of the given runs."""
-    lists = runs.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+Pieces = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def window_blocks(first: np.ndarray, last: np.ndarray, at: np.ndarray) -> Pieces:
+    """Cut runs into blocks of windows: first and last window, and the byte range that all windows of a full block share.
+
+    Blocks are counted from the anchor, so equal windows lie in blocks that share the same bytes, wherever their runs begin and end.
+    """
+    low, high = (at - last) // BLOCK_WINDOWS, (at - first) // BLOCK_WINDOWS
+    n = high - low + 1
+    of = np.repeat(np.arange(len(n)), n)
+    near = (low[of] + np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)) * BLOCK_WINDOWS
+    far = np.minimum(near + BLOCK_WINDOWS, _PIECES) - 1
+    at = at[of]
+    return np.maximum(first[of], at - far), np.minimum(last[of], at - near), at - near, at - far + MATCH_BYTES
+
+
+def single_windows(first: np.ndarray, last: np.ndarray, _at: np.ndarray) -> Pieces:
+    """Every window of the runs, with its own byte range."""
+    n = last - first + 1
+    window = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+    return window, window, window, window + MATCH_BYTES
+
+
+def hashed_pieces(docs: DataFrame, runs: DataFrame, cut: Callable[[np.ndarray, np.ndarray, np.ndarray], Pieces]) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``first`` and ``last`` window and ``hash`` of the pieces into which ``cut`` divides the given runs."""
+    lists = runs.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "last", "at")).alias("runs"))
     read = attach(docs, lists, "runs").where("runs is not null")
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            for i in range(len(batch)):
+            for i, runs in enumerate(batch.column("runs")):
                 data, _ = text_bytes(batch.column("text").slice(i, 1))
-                spans = np.array([(r["first"], r["last"]) for r in batch.column("runs")[i].as_py()], np.int64)
-                at = np.concatenate([np.arange(a, b + 1) for a, b in spans])
-                own = pa.array(np.full(len(at), i))
-                found = RangeHashes(data)(at, at + MATCH_BYTES).view(np.int64)
-                columns = [batch.column("doc_id").take(own), batch.column("text_hash").take(own), pa.array(at), pa.array(found)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "at", "hash"])
+                first, last, start, end = cut(*(runs.values.field(name).to_numpy() for name in ("first", "last", "at")))
+                own = pa.array(np.full(len(first), i))
+                found = RangeHashes(data)(start, end).view(np.int64)
+                columns = [batch.column("doc_id").take(own), batch.column("text_hash").take(own), *map(pa.array, (first, last, found))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "first", "last", "hash"])
 
     kind = read.schema["doc_id"].dataType.simpleString()
-    return read.mapInArrow(hash_windows, f"doc_id {kind}, text_hash long, at long, hash long")
+    return read.mapInArrow(hash_pieces, f"doc_id {kind}, text_hash long, first long, last long, hash long")
+
+
+def repeated_pieces(pieces: DataFrame) -> DataFrame:
+    """The pieces whose hash occurs more than once."""
+    twice = pieces.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    return pieces.join(twice, "hash").select("doc_id", "text_hash", "first", "last")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Byte ranges (``start``, ``end``) that are covered by repeated windows, for each document (``doc_id``, ``text_hash``)."""
+    """``spans``: byte ranges (``start``, ``end``) that are covered by repeated windows, for each document (``doc_id``, ``text_hash``) that has any.
+
+    Each intermediate table is deleted as soon as the next one is written, so they don't add up on disk.
+    """
     runs = materialize(document_runs(docs))
     kinds = materialize(runs.groupBy("anchor", "whole").agg(F.count("*").alias("n")))
     repeated = materialize(kinds.where("n > 1").select("whole"))
     unlike = materialize(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor"))
-    as_whole = runs.join(repeated, "whole").select("doc_id", "text_hash", F.col("first").alias("start"), (F.col("last") + MATCH_BYTES).alias("end"))
-
-    place = F.struct("doc_id", "text_hash", "first", "last")
-    compared = runs.join(unlike, "anchor").groupBy("anchor", "whole").agg(F.min(place).alias("r")).select("r.*")
-    windows = materialize(single_windows(docs, compared))
-    twice = materialize(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
-    alone = windows.join(twice, "hash").select("doc_id", "text_hash", F.col("at").alias("start"), (F.col("at") + MATCH_BYTES).alias("end"))
-    return as_whole.union(alone)
+    discard(kinds)
+
+    place = F.struct("doc_id", "text_hash", "first", "last", "at")
+    compared = materialize(runs.join(unlike, "anchor").groupBy("anchor", "whole").agg(F.min(place).alias("r")).select("r.*"))
+    discard(unlike)
+    as_whole = materialize(runs.join(repeated, "whole").select("doc_id", "text_hash", "first", "last"))
+    discard(runs)
+    discard(repeated)
+    blocks = materialize(hashed_pieces(docs, compared, window_blocks))
+    discard(compared)
+    alike = materialize(repeated_pieces(blocks))
+    discard(blocks)
+    windows = materialize(hashed_pieces(docs, alike.withColumn("at", F.col("first")), single_windows))
+    discard(alike)
+    span = F.struct(F.col("first").alias("start"), (F.col("last") + MATCH_BYTES).alias("end"))
+    found = as_whole.union(repeated_pieces(windows)).groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("spans"))
+    spans = materialize(found)
+    discard(as_whole)
+    discard(windows)
+    return spans
 
 
 def cut_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -139,8 +188,7 @@ def cut_repeated_bytes(docs: DataFrame) -> DataFrame:
     string counts as repeated wherever else it starts, in the same document too, and all its copies go.
     Null texts are empty. Rows with the same id and text are copies of each other.
     """
-    spans = repeated_spans(docs)
-    lists = spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    lists = repeated_spans(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
