@@ -35,7 +35,8 @@ def read_partitions(
     """Rows of the stored batches up to ``batch_id`` in the partitions named by ``keys``.
 
     ``keys`` (a few rows per batch: the runs and days or hours it touched) is
-    turned into a partition filter, so only those folders are listed and read.
+    turned into a partition filter on each column, so other folders are not read,
+    and a join picks the exact combinations, however many there are.
     Partition columns are declared, not inferred, so ids keep their text form.
     """
     names = keys.columns
@@ -45,15 +46,11 @@ def read_partitions(
     wanted = [tuple(r) for r in keys.collect()]
     if not wanted:
         return spark.createDataFrame([], StructType(fields)).drop("batch_id")
-    match = None
-    for values in wanted:
-        cond = None
-        for n, v in zip(names, values):
-            c = F.col(n) == F.lit(v)
-            cond = c if cond is None else cond & c
-        match = cond if match is None else match | cond
-    stored = spark.read.schema(StructType(fields)).parquet(table)
-    return stored.where((F.col("batch_id") <= batch_id) & match).drop("batch_id")
+    stored = spark.read.schema(StructType(fields)).parquet(table).where(F.col("batch_id") <= batch_id)
+    for n, values in zip(names, zip(*wanted)):
+        stored = stored.where(F.col(n).isin(*set(values)))
+    exact = spark.createDataFrame(wanted, StructType([f for f in fields if f.name in names]))
+    return stored.join(F.broadcast(exact), names, "left_semi").drop("batch_id")
 
 
 # ---------------------------------------------------------------- access logs
