@@ -56,7 +56,7 @@ def read_partitions(
 # ---------------------------------------------------------------- access logs
 
 
-def stream_log_request_counts(spark: SparkSession, lines_path: str, location: str, max_files: int = 1) -> DataFrame:
+def stream_log_request_counts(spark: SparkSession, lines_path: str, location: str, max_files: int | None = None) -> DataFrame:
     """Requests per source and absolute second, counted as log files land.
 
     Each batch writes its own partial counts; the result sums them. Partials
@@ -95,7 +95,7 @@ EVENT_COLUMNS = [
 ]
 
 
-def stream_run_events(spark: SparkSession, events_path: str, location: str, max_files: int = 1) -> DataFrame:
+def stream_run_events(spark: SparkSession, events_path: str, location: str, max_files: int | None = None) -> DataFrame:
     """Each distinct event line once, with its parsed UTC time, across restarts.
 
     Streaming deduplication on all columns keeps the seen lines in the
@@ -122,7 +122,7 @@ SPAN_KEY = ["run_id", "day", "searched_service", "trace_id", "span_id"]
 SPAN_PAYLOAD = ["window", "process_id", "start_time_us", "duration_us", "trace_pos", "span_pos"]
 
 
-def stream_span_dedup(spark: SparkSession, spans_path: str, location: str, max_files: int = 1) -> DataFrame:
+def stream_span_dedup(spark: SparkSession, spans_path: str, location: str, max_files: int | None = None) -> DataFrame:
     """Each span key once as trace slices land; within a batch the first copy in window order wins.
 
     A batch keeps its first copy per key, drops keys already emitted by earlier
@@ -169,7 +169,7 @@ METRIC_RESULT = StructType(
 )
 
 
-def stream_metric_samples(spark: SparkSession, files_path: str, location: str, max_files: int = 1) -> DataFrame:
+def stream_metric_samples(spark: SparkSession, files_path: str, location: str, max_files: int | None = None) -> DataFrame:
     """Merged metric samples kept current as export windows land, in any order.
 
     Each batch stores its flattened points, then recomputes the merge for every
@@ -216,7 +216,7 @@ RATE_RESULT = StructType(
 
 
 def stream_service_in_rps(
-    spark: SparkSession, samples_path: str, runs: DataFrame, location: str, namespace: str = "ob", max_files: int = 1
+    spark: SparkSession, samples_path: str, runs: DataFrame, location: str, namespace: str = "ob", max_files: int | None = None
 ) -> DataFrame:
     """Incoming request rate per destination service and step, kept current as samples land.
 
