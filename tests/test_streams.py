@@ -6,12 +6,14 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tracemill.operators import metric_exports as mx
 from tracemill.operators import traffic as tf
 from tracemill.plans.prepare import prepare
 from tracemill.streaming import jobs
 from tracemill.streaming import minute_tables as mt
+from tracemill.streaming.common import write_batch
 from tracemill.sources.tables import read_table
 
 
@@ -136,3 +138,29 @@ def test_request_rate_stream_recomputes_late_steps(spark, small):
     got = jobs.stream_service_in_rps(spark, inbox, runs, state)
     ev = sm.Evaluator(raw, rn.run_steps(rn.run_catalog(runs)))
     assert _rounded(got) == _rounded(sm.service_in_rps(ev).select("run_id", "t_s", "service", "value"))
+
+
+def test_batches_touch_many_folders(spark):
+    """A batch may touch thousands of run-hours, and only their exact combinations are read."""
+    table = tempfile.mkdtemp(prefix="state-")
+    rows = spark.createDataFrame([(7, "r1", 1), (8, "r1", 2), (9, "r2", 1)], "value long, run_id string, hour long")
+    rows.write.partitionBy("run_id", "hour").parquet(f"{table}/batch_id=0")
+    keys = spark.createDataFrame([("r1", 1), ("r2", 2), *((f"other{i}", i) for i in range(3000))], "run_id string, hour long")
+    found = jobs.read_partitions(spark, table, rows.select("value").schema, keys, 0, {"hour": LongType()})
+    assert [r.value for r in found.collect()] == [7]
+
+
+def test_small_files_share_a_batch(spark):
+    inbox, state = tempfile.mkdtemp(prefix="inbox-"), tempfile.mkdtemp(prefix="state-")
+    line = "[11/Jul/2025:10:00:00 +0000] made up for the test"
+    for i in range(3):
+        _land(spark.createDataFrame([("a.log", i, "shop", line)], "file_name string, line_no int, source string, value string"), inbox, f"f{i}")
+    assert jobs.stream_log_request_counts(spark, inbox, state).first().request_count == 3
+    assert [f for f in os.listdir(f"{state}/partials") if "=" in f] == ["batch_id=0"]
+
+
+def test_each_folder_gets_one_file(spark):
+    table = tempfile.mkdtemp(prefix="state-")
+    write_batch(spark.range(400, numPartitions=4).selectExpr("id", "id % 3 as part"), table, 0, ["part"])
+    files = [[f for f in os.listdir(f"{table}/batch_id=0/part={i}") if f.endswith(".parquet")] for i in range(3)]
+    assert [len(f) for f in files] == [1, 1, 1]

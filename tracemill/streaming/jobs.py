@@ -21,7 +21,7 @@ from ..operators import runs as rn
 from ..operators import service_metrics as sm
 from ..operators import timeseries as ts
 from ..operators import traffic as tf
-from .common import file_stream, read_if_present, run_available, write_batch
+from .common import by_folder, file_stream, read_if_present, run_available, write_batch
 
 
 def read_partitions(
@@ -187,7 +187,7 @@ def stream_metric_samples(spark: SparkSession, files_path: str, location: str, m
         stored = read_partitions(spark, store, pts.schema, touched, batch_id)
         merged = mx.dedup_points(stored)
         (
-            merged.select("metric", "series_key", "ts_s", "value", "run_id", "day")
+            by_folder(merged.select("metric", "series_key", "ts_s", "value", "run_id", "day"), ["run_id", "day"])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id", "day")
@@ -249,7 +249,7 @@ def stream_service_in_rps(
         rates = sm.service_in_rps(ev, namespace)
         fresh = rates.withColumn("hour", F.floor(F.col("t_s") / 3600)).join(steps, ["run_id", "hour"], "left_semi")
         (
-            fresh.select("t_s", "service", "value", "run_id", "hour")
+            by_folder(fresh.select("t_s", "service", "value", "run_id", "hour"), ["run_id", "hour"])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id", "hour")
