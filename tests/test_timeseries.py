@@ -143,3 +143,29 @@ def test_null_samples_never_count(spark):
     assert with_null == without and without[0].rate > 0
     gauge = ts.gauge_at_steps(ts.series_samples(raw(spark, [(15_000, 3.0), (59_000, None)], "x_bytes")), g).collect()
     assert {r.value for r in gauge} == {3.0}
+
+
+def test_short_label_keys_tell_the_same_series_apart(spark):
+    """Odd label sets (missing, empty, null or repeated entries, any order) give the same rates with keys in place of labels."""
+    a, b = Row(key="a", value="1"), Row(key="b", value="2")
+    sets = [None, [], [a], [a, b], [b, a], [Row(key="a", value="0"), a], [Row(key="a", value=None)], [Row(key=None, value="a")], [Row(key="a", value="")], [None]]
+    rows = [("r", "x_total", labels, t, t * (i + 1.0)) for i, labels in enumerate(sets) for t in (15_000, 45_000, 45_000)]
+    samples = spark.createDataFrame([*rows, (None, "x_total", [a], 15_000, 1.0)], RAW)
+    g = grid(spark, 0, 2)
+    rates = ts.counter_rate(ts.series_samples(samples, short=True), g)
+    short = ts.with_label_sets(rates, samples.select(*ts.SERIES).distinct())
+    plain = ts.counter_rate(ts.series_samples(samples), g)
+    assert short.columns == plain.columns
+    assert sorted(map(repr, short.collect())) == sorted(map(repr, plain.collect())) and plain.count() > 5
+
+
+def test_shared_rates_group_samples_without_their_labels(spark, monkeypatch):
+    """Label sets are large, so the samples that are shuffled and sorted carry a key of fixed size instead."""
+    seen = []
+    for name in ("counter_rate", "gauge_at_steps"):
+        monkeypatch.setattr(ts, name, lambda s, *a, f=getattr(ts, name): (seen.append(s.schema["labels"].dataType.simpleString()), f(s, *a))[1])
+    samples = raw(spark, [(15_000, 1.0), (45_000, 4.0)]).union(raw(spark, [(15_000, 2.0)], name="x_bytes"))
+    ev = sm.Evaluator(samples, grid(spark, 0, 1)).share({"x_total"}, {"x_bytes"})
+    assert seen == ["binary", "binary"]
+    assert [(r.labels[0].value, r.t_s, r.rate) for r in ev.rates("x_total").collect()] == [("1", 60, pytest.approx(5.5 / 60))]
+    assert [(r.labels[0].value, r.t_s, r.value) for r in ev.gauges("x_bytes").collect()] == [("1", 60, 2.0)]

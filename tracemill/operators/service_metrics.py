features_from_raw_samples: group samples by a short label key

Symptom: Rating the counters spilled to disk once a task held more than about a million samples; a sample's label set compresses well in files but takes several hundred bytes in memory.
Evidence: On 17.6 million samples (6 tasks in 5.4 GB of heap) three stages spilled 1004 MB to disk: both groupings of samples and the collection of each window. In memory a task held up to 535 MB.
Fix: Samples are shuffled and grouped with a 16-byte key in place of their labels. The label sets are written once for each series and joined to the finished rates and gauges. This takes one more scan of three columns.
Effect: at 1 GB of input CPU 1438 -> 1277 s, shuffle 2.60 -> 1.80 GB, spill 0.45 -> 0.00 GB, read 0.93 -> 0.95 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 5408 -> 5129 s, shuffle 17.13 -> 11.52 GB, spill 6.60 -> 0.00 GB, read 7.68 -> 6.74 GB, longest task 77 -> 68 s, peak JVM execution memory of a task 1838 -> 839 MB; with hot keys, at 1 GB of input CPU 1410 -> 1248 s, shuffle 2.60 -> 1.80 GB, spill 0.45 -> 0.00 GB, read 0.93 -> 0.95 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import canonical_labels, excluded_services, guarded_ratio, ieee_divide, label_or_empty, strip_namespace
-from ..sources.tables import materialize
+from ..sources.tables import discard, materialize
 from . import timeseries as ts
 
 REQUESTS = "istio_requests_total"
@@ -77,14 +77,21 @@ class Evaluator:
         copy of the plan). Later calls for these names filter the written
         result instead of scanning, deduplicating and rating the raw samples
         again; a rate or a gauge value is per series, so filtering series
-        afterwards is the same as filtering them first.
+        afterwards is the same as filtering them first. Samples are shuffled
+        and grouped with a short key in place of their labels, which are
+        written once for each series.
         """
+        named = self.raw.where(F.col("name").isin(*counters, *gauges))
+        sets = materialize(named.select(*ts.SERIES).distinct())
         if counters:
-            s = ts.series_samples(self.raw.where(F.col("name").isin(*counters)))
-            self._shared_rates = (set(counters), materialize(ts.counter_rate(s, self.grid, self.window_s)))
+            s = ts.series_samples(self.raw.where(F.col("name").isin(*counters)), short=True)
+            rates = ts.counter_rate(s, self.grid, self.window_s)
+            self._shared_rates = (set(counters), materialize(ts.with_label_sets(rates, sets)))
         if gauges:
-            s = ts.series_samples(self.raw.where(F.col("name").isin(*gauges)))
-            self._shared_gauges = (set(gauges), materialize(ts.gauge_at_steps(s, self.grid, self.lookback_s)))
+            s = ts.series_samples(self.raw.where(F.col("name").isin(*gauges)), short=True)
+            values = ts.gauge_at_steps(s, self.grid, self.lookback_s)
+            self._shared_gauges = (set(gauges), materialize(ts.with_label_sets(values, sets)))
+        discard(sets)
         return self
 
     def samples(self, name: str, where: Column | None = None) -> DataFrame:

@@ -28,12 +28,33 @@ from ..functions.columns import canonical_labels, drop_label, is_counter, label_
 SERIES = ["run_id", "name", "labels"]
 
 
-def series_samples(raw: DataFrame) -> DataFrame:
-    """Samples with canonical labels; exact repeats once, two values at one instant keep the larger, null values never count."""
-    s = raw.where("value is not null").select("run_id", "name", canonical_labels("labels").alias("labels"), "ts_ms", "value")
+def series_samples(raw: DataFrame, short: bool = False) -> DataFrame:
+    """Samples with canonical labels; exact repeats once, two values at one instant keep the larger, null values never count.
+
+    With ``short``, ``labels`` holds the :func:`label_key` of the labels. A label set takes several hundred bytes in memory, and
+    rating keeps it beside each sample; :func:`with_label_sets` puts it back once the series are evaluated.
+    """
+    labels = canonical_labels("labels")
+    labels = label_key(labels) if short else labels
+    s = raw.where("value is not null").select("run_id", "name", labels.alias("labels"), "ts_ms", "value")
     return s.groupBy(*SERIES, "ts_ms").agg(F.max("value").alias("value"))
 
 
+def label_key(labels: Column) -> Column:
+    """16 bytes that stand for a canonical label set; a missing set, an empty one and null entries have keys of their own.
+
+    The key is never null. The default value makes that known, or a join on keys would compute each sample's key twice to test it.
+    """
+    return F.coalesce(F.unhex(F.md5(F.to_json(F.struct(labels.alias("labels"))))), F.lit(b""))
+
+
+def with_label_sets(values: DataFrame, sets: DataFrame) -> DataFrame:
+    """``values`` of series that carry a :func:`label_key`, with the label sets themselves. ``sets`` has the raw labels of each series."""
+    canonical = sets.select("run_id", "name", canonical_labels("labels").alias("label_set")).distinct()
+    keyed = canonical.withColumn("labels", label_key(F.col("label_set")))
+    return values.join(keyed, SERIES).select(*[F.col("label_set").alias(c) if c == "labels" else c for c in values.columns])
+
+
 def _k_at_or_after(ms: Column, base_s: Column, step_s: Column) -> Column:
     """Smallest grid index whose step time is at or after ``ms``."""
     return F.ceil((ms - base_s * 1000) / (step_s * 1000)).cast("long")
