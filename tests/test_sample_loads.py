@@ -92,3 +92,13 @@ def test_live_load_picks_up_late_samples(spark):
     assert not sl.load_increment(late, runs, 100, state)
     assert sl.saved_cursors(sl.finished_loads(spark, state)).first().last_end_s == 540
     assert sl.loaded_samples(late, state).where(F.col("value") == 1.0).count() == 1
+
+
+def test_loads_share_the_samples_set_apart_for_them(spark, monkeypatch):
+    """All samples are read for a few loads at a time, and each load reads only what was set apart."""
+    samples = spark.createDataFrame(made_up_samples(), SCHEMA).where("run_id = '007' and ts_ms < 1700800000000")
+    read, load = [], sl.load_increment
+    monkeypatch.setattr(sl, "load_increment", lambda s, *a, **b: (read.append((id(s), s.count())), load(s, *a, **b))[1])
+    sl.replay_loads(samples, tempfile.mkdtemp(prefix="loads-"))
+    assert len({table for table, _ in read}) < len(read)
+    assert max(n for _, n in read) < samples.count()

load_samples_incrementally: read the samples once for several loads

Symptom: Each load of a replay scanned the whole sample table to find its ten minutes, so rows read grew with samples times loads.
Evidence: The job read 3.35 million rows for 184,557 samples, and 63.8 million for 1.76 million samples.
Fix: The samples of the next few loads are set apart in one pass, and those loads read only that table. Of n loads the square root of n go together. Windows, cursors and the sample table are unchanged.
Effect: at 1 GB of input CPU 1496 -> 1259 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 2.55 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4103 -> 3754 s, shuffle 9.25 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 29.30 -> 14.67 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 185 -> 218 MB; with hot keys, at 1 GB of input CPU 1404 -> 1423 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 2.55 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -8,6 +8,8 @@ cursors stand where they stood, and the next attempt replaces what it left behin
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,17 +92,35 @@ def _pass_over_gap(samples: DataFrame, behind: DataFrame, load_no: int, location
         entry.select("*", none.alias("rows_read"), none.alias("rows_added")).coalesce(1).write.mode("append").parquet(f"{location}/loads")
 
 
-def replay_loads(samples: DataFrame, location: str, interval_s: int = 600, align_s: int = 60, lag_s: int = 120, **window) -> DataFrame:
+def _upcoming(samples: DataFrame, behind: DataFrame, until_s: int, reach_back_s: int) -> DataFrame:
+    """A table of the samples from ``reach_back_s`` before each run's cursor until ``until_s`` after its first minute."""
+    runs = materialize(behind)  # with a known size, Spark can tell whether the samples need a shuffle to meet it
+    near = samples.join(runs, "run_id").where(F.col("ts_ms") <= (F.col("first_s") + until_s) * 1000)
+    table = materialize(near.where(F.expr(f"last_end_s is null or ts_ms >= (last_end_s - {reach_back_s}) * 1000")).select(*SAMPLE))
+    discard(runs)
+    return table
+
+
+def replay_loads(
+    samples: DataFrame, location: str, interval_s: int = 600, align_s: int = 60, lag_s: int = 120, overlap_s: int = 60, **window
+) -> DataFrame:
     """Load stored samples as if they had come in live, one load for each ``interval_s``, and return the log of the loads that read any.
 
     Each run has its own clock, which starts at its first sample's minute. A run is loaded until a window reaches its newest sample.
     Loads that would find nothing are passed over, so a gap of days costs no more than one of minutes. Samples from before 1970 are
     left out. A replay that was stopped goes on with the first load that didn't finish.
+
+    The samples of the next loads are set apart together, as each load would otherwise read all samples. Of ``n`` loads, the square
+    root of ``n`` go together, so all samples are read about that many times.
     """
     samples = samples.where("ts_ms >= 0")
     first = (F.floor(F.min("ts_ms") / 1000 / align_s) * align_s).cast("long")
     extent = materialize(samples.groupBy("run_id").agg(first.alias("first_s"), F.max("ts_ms").alias("newest_ms")))
 
+    longest_s = extent.agg(F.max(F.col("newest_ms") / 1000 - F.col("first_s"))).first()[0] or 0
+    together = ceil(sqrt(longest_s / interval_s + 1))
+    ready, upcoming = 0, None
+
     def state() -> tuple[int, bool, DataFrame]:
         """Number of the last load, whether it found nothing, and the runs that aren't up to date."""
         log = finished_loads(samples.sparkSession, location)
@@ -113,7 +133,14 @@ def replay_loads(samples: DataFrame, location: str, interval_s: int = 600, align
         if idle:
             _pass_over_gap(samples, behind, done + 1, location, interval_s, align_s, lag_s)
             done, _, behind = state()
-        if not load_increment(samples, behind, F.col("first_s") + interval_s * (done + 1), location, align_s=align_s, lag_s=lag_s, **window):
+        if upcoming is None or done >= ready:
+            if upcoming is not None:
+                discard(upcoming)
+            ready = done + together
+            upcoming = _upcoming(samples, behind, interval_s * ready - lag_s, overlap_s + align_s)
+        now_s = F.col("first_s") + interval_s * (done + 1)
+        if not load_increment(upcoming, behind, now_s, location, align_s=align_s, lag_s=lag_s, overlap_s=overlap_s, **window):
             break
+    discard(upcoming)
     discard(extent)
     return finished_loads(samples.sparkSession, location).where("rows_read > 0")
